@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -15,6 +17,11 @@ from pyspark.sql.functions import pandas_udf
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r\x1C-\x1F]"
 
 
+# The Arrow UDF below is shipped to Python workers by value, so executors do
+# not need this package installed to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _ascii_fold(name: str) -> str:
     return unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
 

@@ -193,7 +193,7 @@ def _position_combos(singles: DataFrame, group: list[str], rule: PositionRule,
         # unchanged once it is large enough to be used as it is.
         carry = (F.col("p._pid") == F.col("c.last")) & (F.col("c.size") >= F.lit(rule.min_count))
         cond = [F.col(f"c.{g}") == F.col(f"p.{g}") for g in group] + [extend | carry]
-        current = kept.join(p, cond).select(
+        current = kept.join(p.hint("merge"), cond).select(
             *[F.col(f"c.{g}").alias(g) for g in group],
             F.when(grown, F.concat(F.col("c.ids"), F.array(F.col("p._pid"))))
              .otherwise(F.col("c.ids")).alias("ids"),
@@ -221,7 +221,7 @@ def _merge(left: DataFrame, right: DataFrame, group: list[str], cap: float,
         F.col("a.n") + F.col("b.size") >= F.lit(min_after),
         F.col("a.n") + F.col("b.size") <= F.lit(max_after),
     ]
-    joined = a.join(b, cond).select(
+    joined = a.join(b.hint("merge"), cond).select(
         *[F.col(f"a.{g}").alias(g) for g in group],
         (F.col("a.n") + F.col("b.size")).alias("n"),
         F.array_sort(F.concat(F.col("a.ids"), F.col("b.ids"))).alias("ids"),
