@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Whitespace as Python's str methods see it among ASCII characters: space, tab,
 # line feed, vertical tab, form feed, carriage return and the four separator
@@ -26,7 +27,7 @@ def _ascii_fold(name: str) -> str:
     return unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def ascii_fold(names: pd.Series) -> pd.Series:
     """NFKD-decompose and drop every non-ASCII character, in Arrow batches.
 

@@ -48,6 +48,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from capstack.session import cut_lineage
+
 
 # Below any reachable score: used where "the j-th best so far" does not exist.
 LOW_SCORE = -(2 ** 62)
@@ -126,6 +128,10 @@ class RosterRules:
             raise ValueError("roster size cannot be met by the position ranges")
 
 
+def _cols(names: list[str], prefix: str = "") -> str:
+    return ", ".join(f"{prefix}`{n}`" for n in names)
+
+
 def _dominator_filter(df: DataFrame, part: list[str], k: int) -> DataFrame:
     """Keep rows with fewer than ``k`` dominators within ``part``.
 
@@ -133,15 +139,14 @@ def _dominator_filter(df: DataFrame, part: list[str], k: int) -> DataFrame:
     score desc, ids) puts every dominator before the row, and an earlier row
     dominates exactly when its score is at least the row's score.
     """
-    w = (Window.partitionBy(*part).orderBy("salary", F.desc("score"), "ids")
-         .rowsBetween(Window.unboundedPreceding, -1))
+    frame = (f"(PARTITION BY {_cols(part)} ORDER BY salary, score DESC, ids "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     names = []
     for j in range(1, k + 1):
-        name = f"_best{j}"
-        source = F.col("score") if j == 1 else F.least(F.col("score"), F.col(f"_best{j - 1}"))
-        df = df.withColumn(name, F.coalesce(F.max(source).over(w), F.lit(LOW_SCORE)))
-        names.append(name)
-    return df.where(F.col("score") > F.col(names[-1])).drop(*names)
+        source = "score" if j == 1 else f"least(score, _best{j - 1})"
+        df = df.selectExpr("*", f"coalesce(max({source}) OVER {frame}, {LOW_SCORE}) AS _best{j}")
+        names.append(f"_best{j}")
+    return df.where(f"score > _best{k}").drop(*names)
 
 
 def _prune_players(players: DataFrame, group: list[str], rules: RosterRules, k: int) -> DataFrame:
@@ -150,63 +155,55 @@ def _prune_players(players: DataFrame, group: list[str], rules: RosterRules, k:
     versions, each one swap away. One window chain over (group, position)."""
     limits = {r.position: r.max_count + k - 1 for r in rules.positions}
     deepest = max(limits.values())
-    w = (Window.partitionBy(*group, "position").orderBy("salary", F.desc("score"), "player_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
+    frame = (f"(PARTITION BY {_cols(group)}, position ORDER BY salary, score DESC, player_id "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     df = players
     for j in range(1, deepest + 1):
-        source = F.col("score") if j == 1 else F.least(F.col("score"), F.col(f"_best{j - 1}"))
-        df = df.withColumn(f"_best{j}", F.coalesce(F.max(source).over(w), F.lit(LOW_SCORE)))
-    threshold = F.lit(None).cast("bigint")
-    for position, depth in limits.items():
-        threshold = F.when(F.col("position") == position, F.col(f"_best{depth}")).otherwise(threshold)
-    return (df.where(F.col("score") > threshold)
+        source = "score" if j == 1 else f"least(score, _best{j - 1})"
+        df = df.selectExpr("*", f"coalesce(max({source}) OVER {frame}, {LOW_SCORE}) AS _best{j}")
+    cases = " ".join(f"WHEN position = '{p}' THEN _best{depth}" for p, depth in limits.items())
+    return (df.where(f"score > CASE {cases} END")
             .select(*group, "player_id", "position", "salary", "score", "points"))
 
 
 def _position_combos(singles: DataFrame, group: list[str], rule: PositionRule,
                      k: int, cap: float) -> DataFrame:
     """Frontier combinations of one position for every size in
-    [min_count, max_count]: columns group, size, ids, salary, score, points.
-
-    Combinations grow in id order. Each step joins the open combinations with
-    the position's players of a larger id, plus one "stop" row per group that
-    carries a combination forward unchanged once it is large enough, so every
-    intermediate result feeds exactly one later step.
+    [min_count, max_count]: columns group, position, size, ids, salary,
+    score, points.
+
+    Combinations grow in id order: each step joins the open combinations
+    with the position's players of a larger id. Matching a combination with
+    its own last player carries it forward unchanged once it is large enough
+    to be used as it is, so every intermediate result feeds exactly one later
+    step and no subtree of the plan is evaluated twice.
     """
     players = singles.where(F.col("position") == rule.position)
-    current = players.select(*group, F.array("player_id").alias("ids"),
-                             F.col("player_id").alias("last"), "salary", "score", "points",
-                             F.lit(1).alias("size"), F.lit(True).alias("open"))
-    ext = players.select(*group, F.col("player_id").alias("_pid"),
-                         F.col("salary").alias("_sal"), F.col("score").alias("_sc"),
-                         F.col("points").alias("_pt"))
+    current = players.selectExpr(*group, "array(player_id) AS ids", "player_id AS last",
+                                 "salary", "score", "points", "1 AS size", "true AS open")
+    ext = players.selectExpr(*group, "player_id AS _pid", "salary AS _sal", "score AS _sc",
+                             "points AS _pt")
+    on_group = " AND ".join(f"c.`{g}` = p.`{g}`" for g in group)
     for _ in range(1, rule.max_count):
         # Only combinations with fewer than k dominators among those of the
-        # same size and last id are kept: their extensions never collide with
-        # the dominators, so every dropped one has k better versions.
+        # same size and last id are extended: their extensions never collide
+        # with the dominators, so every dropped one has k better versions.
         kept = _dominator_filter(current, group + ["size", "last"], k).alias("c")
-        p = ext.alias("p")
-        grown = F.col("p._pid") != F.col("c.last")
-        extend = (F.col("c.open") & (F.col("p._pid") > F.col("c.last"))
-                  & (F.col("c.salary") + F.col("p._sal") <= F.lit(cap)))
-        # Matching a combination with its own last player carries it forward
-        # unchanged once it is large enough to be used as it is.
-        carry = (F.col("p._pid") == F.col("c.last")) & (F.col("c.size") >= F.lit(rule.min_count))
-        cond = [F.col(f"c.{g}") == F.col(f"p.{g}") for g in group] + [extend | carry]
-        current = kept.join(p.hint("merge"), cond).select(
-            *[F.col(f"c.{g}").alias(g) for g in group],
-            F.when(grown, F.concat(F.col("c.ids"), F.array(F.col("p._pid"))))
-             .otherwise(F.col("c.ids")).alias("ids"),
-            F.col("p._pid").alias("last"),
-            (F.col("c.salary") + F.when(grown, F.col("p._sal")).otherwise(0.0)).alias("salary"),
-            (F.col("c.score") + F.when(grown, F.col("p._sc")).otherwise(0)).alias("score"),
-            (F.col("c.points") + F.when(grown, F.col("p._pt")).otherwise(0.0)).alias("points"),
-            (F.col("c.size") + F.when(grown, 1).otherwise(0)).alias("size"),
-            grown.alias("open"))
-    done = current.where(F.col("size") >= rule.min_count)
+        cond = (f"{on_group} AND ((c.open AND p._pid > c.last AND c.salary + p._sal <= {cap}) "
+                f"OR (p._pid = c.last AND c.size >= {rule.min_count}))")
+        current = kept.join(ext.alias("p").hint("merge"), F.expr(cond)).selectExpr(
+            *[f"c.`{g}` AS `{g}`" for g in group],
+            "IF(p._pid <> c.last, concat(c.ids, array(p._pid)), c.ids) AS ids",
+            "p._pid AS last",
+            "c.salary + IF(p._pid <> c.last, p._sal, 0.0) AS salary",
+            "c.score + IF(p._pid <> c.last, p._sc, 0L) AS score",
+            "c.points + IF(p._pid <> c.last, p._pt, 0.0) AS points",
+            "c.size + IF(p._pid <> c.last, 1, 0) AS size",
+            "p._pid <> c.last AS open")
+    done = current.where(f"size >= {rule.min_count}")
     return (_dominator_filter(done, group + ["size"], k)
-            .select(*group, F.lit(rule.position).alias("position"), "size", "ids",
-                    "salary", "score", "points"))
+            .selectExpr(*group, f"'{rule.position}' AS position", "size", "ids", "salary",
+                        "score", "points"))
 
 
 def _merge(left: DataFrame, right: DataFrame, group: list[str], cap: float,
@@ -214,75 +211,60 @@ def _merge(left: DataFrame, right: DataFrame, group: list[str], cap: float,
     """All pairs of a partial lineup (count ``n``) and a position combination
     (``size``) that fit the cap and keep the count reachable; K-layer frontier
     per resulting count."""
-    a = left.alias("a")
-    b = right.alias("b")
-    cond = [F.col(f"a.{g}") == F.col(f"b.{g}") for g in group] + [
-        F.col("a.salary") + F.col("b.salary") <= F.lit(cap),
-        F.col("a.n") + F.col("b.size") >= F.lit(min_after),
-        F.col("a.n") + F.col("b.size") <= F.lit(max_after),
-    ]
-    joined = a.join(b.hint("merge"), cond).select(
-        *[F.col(f"a.{g}").alias(g) for g in group],
-        (F.col("a.n") + F.col("b.size")).alias("n"),
-        F.array_sort(F.concat(F.col("a.ids"), F.col("b.ids"))).alias("ids"),
-        (F.col("a.salary") + F.col("b.salary")).alias("salary"),
-        (F.col("a.score") + F.col("b.score")).alias("score"),
-        (F.col("a.points") + F.col("b.points")).alias("points"))
+    on_group = " AND ".join(f"a.`{g}` = b.`{g}`" for g in group)
+    cond = (f"{on_group} AND a.salary + b.salary <= {cap} "
+            f"AND a.n + b.size BETWEEN {min_after} AND {max_after}")
+    joined = left.alias("a").join(right.alias("b").hint("merge"), F.expr(cond)).selectExpr(
+        *[f"a.`{g}` AS `{g}`" for g in group],
+        "a.n + b.size AS n",
+        "array_sort(concat(a.ids, b.ids)) AS ids",
+        "a.salary + b.salary AS salary",
+        "a.score + b.score AS score",
+        "a.points + b.points AS points")
     return _dominator_filter(joined, group + ["n"], k)
 
 
 def _attach_last(partial: DataFrame, combos: DataFrame, group: list[str],
                  cap: float, roster_size: int, k: int) -> DataFrame:
     """For each partial lineup, the k best combinations of the last position
-    of the missing size within the remaining cap; returns full lineups."""
-    key = F.struct(
-        F.col("score").alias("score"),
-        (-F.col("salary")).alias("neg_salary"),
-        F.transform("ids", lambda x: -x).alias("neg_ids"),
-        F.col("salary").alias("salary"),
-        F.col("points").alias("points"),
-        F.col("ids").alias("ids"))
-    part = group + ["size"]
-    upto = (Window.partitionBy(*part).orderBy("budget", "kind", F.desc("score"), "ids")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = (Window.partitionBy(*part).orderBy("budget", "kind", F.desc("score"), "ids")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    # Combination rows: budget = own salary, kind 0 (before partial rows of the
-    # same budget, since a combination costing exactly the budget fits).
-    b = combos.select(*group, "size", F.col("salary").alias("budget"), F.lit(0).alias("kind"),
-                      "ids", "salary", "score", "points", key.alias("key"))
-    # Partial lineup rows ask for the missing size within the remaining cap.
-    a = partial.select(*group, (F.lit(roster_size) - F.col("n")).alias("size"),
-                       (F.lit(cap) - F.col("salary")).alias("budget"), F.lit(1).alias("kind"),
-                       "ids", "salary", "score", "points", F.lit(None).cast(key_type(b)).alias("key"))
+    of the missing size within the remaining cap; returns full lineups.
+
+    Combinations and partial lineups are sorted together by budget (a
+    combination's own salary, a partial lineup's remaining cap), combinations
+    first on equal budgets. A running top-k over the combinations seen so far
+    then holds, at each partial lineup, exactly its k best affordable
+    completions. The j-th best of a prefix is the running max of
+    least(key, (j-1)-th best of the strictly earlier prefix).
+    """
+    key = ("named_struct('score', score, 'neg_salary', -salary, "
+           "'neg_ids', transform(ids, x -> -x), 'salary', salary, 'points', points, 'ids', ids)")
+    b = combos.selectExpr(*group, "size", "salary AS budget", "0 AS kind", "ids", "salary",
+                          "score", "points", f"{key} AS key")
+    key_type = b.schema["key"].dataType.simpleString()
+    a = partial.selectExpr(*group, f"{roster_size} - n AS size", f"{cap} - salary AS budget",
+                           "1 AS kind", "ids", "salary", "score", "points",
+                           f"CAST(NULL AS {key_type}) AS key")
     rows = b.unionByName(a)
-    best_cols = []
+    order = f"PARTITION BY {_cols(group)}, size ORDER BY budget, kind, score DESC, ids"
+    upto = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    before = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     for j in range(1, k + 1):
-        inc, exc = f"_inc{j}", f"_exc{j}"
-        if j == 1:
-            source = F.col("key")
-        else:
-            prev = F.col(f"_exc{j - 1}")
-            source = F.when(F.col("key").isNotNull() & prev.isNotNull(),
-                            F.least(F.col("key"), prev))
-        rows = rows.withColumn(inc, F.max(source).over(upto))
+        source = "key" if j == 1 else (
+            f"IF(key IS NOT NULL AND _exc{j - 1} IS NOT NULL, least(key, _exc{j - 1}), NULL)")
+        exprs = [f"max({source}) OVER {upto} AS _inc{j}"]
         if j < k:
-            rows = rows.withColumn(exc, F.max(source).over(before))
-        best_cols.append(inc)
-    asks = rows.where(F.col("kind") == 1)
-    picks = asks.select(*group, "ids", "salary", "score", "points",
-                        F.explode(F.filter(F.array(*[F.col(c) for c in best_cols]),
-                                           lambda x: x.isNotNull())).alias("pick"))
-    return picks.select(
+            exprs.append(f"max({source}) OVER {before} AS _exc{j}")
+        rows = rows.selectExpr("*", *exprs)
+    picks = ", ".join(f"_inc{j}" for j in range(1, k + 1))
+    asks = rows.where("kind = 1").selectExpr(
+        *group, "ids", "salary", "score", "points",
+        f"explode(filter(array({picks}), x -> x IS NOT NULL)) AS pick")
+    return asks.selectExpr(
         *group,
-        F.array_sort(F.concat("ids", "pick.ids")).alias("ids"),
-        (F.col("salary") + F.col("pick.salary")).alias("salary"),
-        (F.col("score") + F.col("pick.score")).alias("score"),
-        (F.col("points") + F.col("pick.points")).alias("points"))
-
-
-def key_type(df: DataFrame) -> str:
-    return df.schema["key"].dataType.simpleString()
+        "array_sort(concat(ids, pick.ids)) AS ids",
+        "salary + pick.salary AS salary",
+        "score + pick.score AS score",
+        "points + pick.points AS points")
 
 
 def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,
@@ -305,12 +287,17 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     spark = pool.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = [p.position for p in rules.positions]
-    players = (pool.where(F.col("position").isin(*names) & F.col("salary").isNotNull()
-                          & F.col("objective").isNotNull())
-               .select(*group, F.col("player_id").cast("bigint").alias("player_id"),
-                       "position", F.col("salary").cast("double").alias("salary"),
-                       F.round(F.col("objective") * SCORE_SCALE).cast("bigint").alias("score"),
-                       F.col("objective").cast("double").alias("points"))
+    positions = ", ".join(f"'{n}'" for n in names)
+    players = (pool.where(f"position IN ({positions}) AND salary IS NOT NULL "
+                          "AND objective IS NOT NULL")
+               .selectExpr(*group, "CAST(player_id AS BIGINT) AS player_id", "position",
+                           "CAST(salary AS DOUBLE) AS salary",
+                           f"CAST(round(objective * {SCORE_SCALE}) AS BIGINT) AS score",
+                           "CAST(objective AS DOUBLE) AS points"))
+    # Writing the prepared pool to the shared checkpoint folder cuts the plan
+    # the search is built on: every later step is then analysed against a
+    # plain scan instead of the whole upstream job.
+    players = (cut_lineage(players)
                # One explicit shuffle by group: every later join and window is
                # keyed by the group, so the whole search runs in this layout,
                # and a fixed partition count keeps the fanned-out work spread.
@@ -350,10 +337,9 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     else:
         lineups = partial.where(F.col("n") == rules.roster_size).drop("n")
 
-    w = Window.partitionBy(*group).orderBy(F.desc("score"), "salary", "ids")
-    return (lineups.withColumn("lineup_rank", F.row_number().over(w))
-            .where(F.col("lineup_rank") <= k)
-            .select(*group, "lineup_rank", F.col("ids").alias("player_ids"),
-                    F.col("salary").alias("total_salary"),
-                    F.col("points").alias("total_points"),
-                    F.col("score").alias("total_score")))
+    rank = (f"row_number() OVER (PARTITION BY {_cols(group)} "
+            "ORDER BY score DESC, salary, ids) AS lineup_rank")
+    return (lineups.selectExpr("*", rank)
+            .where(f"lineup_rank <= {k}")
+            .selectExpr(*group, "lineup_rank", "ids AS player_ids", "salary AS total_salary",
+                        "points AS total_points", "score AS total_score"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from capstack.operators import lineups as search
 from capstack.operators import audit
+from capstack.plans import sqlparts as sql
 from capstack.plans.context import Derived
 
 
@@ -106,3 +107,45 @@ def leave_one_out_lineups(spark: SparkSession, folder: str) -> DataFrame:
     return (alt.join(best, ["draft_group_id", "removed_player_id"])
             .select("draft_group_id", "removed_player_id", "player_ids", "total_salary",
                     "total_points", (F.col("best_points") - F.col("total_points")).alias("loss")))
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+ELIGIBLE_PLAYERS_SQL = f"""WITH {sql.OK_LINES}, {sql.CLEAN}, {sql.SNAPSHOTS}, {sql.SNAPSHOT_CLEAN}
+SELECT c.draft_group_id, c.player_id, c.position, r.is_flex, r.min_count, r.max_count
+FROM snapshot_clean c
+JOIN (SELECT DISTINCT position, is_flex, min_count, max_count FROM roster_rules
+      WHERE contest_type_id = 21) r USING (position)"""
+
+SAVED_LINEUP_CHECKS_SQL = f"""WITH {sql.OK_LINES}, {sql.CLEAN}, {sql.SNAPSHOTS}, {sql.SNAPSHOT_CLEAN},
+by_site AS (
+  SELECT draft_group_id, site_id, player_id, position, salary FROM snapshot_clean
+  WHERE site_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY draft_group_id, site_id ORDER BY player_id) = 1),
+entries AS (
+  SELECT lineup_id, draft_group_id, unnest(site_ids) AS site_id FROM saved_lineups),
+per AS (
+  SELECT e.lineup_id, count(e.site_id) AS members, count(DISTINCT e.site_id) AS distinct_members,
+         count(*) FILTER (WHERE e.site_id IS NOT NULL AND b.player_id IS NULL) AS unknown
+  FROM entries e LEFT JOIN by_site b USING (draft_group_id, site_id) GROUP BY 1),
+matched AS (
+  SELECT DISTINCT e.lineup_id, b.player_id, b.position, b.salary
+  FROM entries e JOIN by_site b USING (draft_group_id, site_id)),
+mine AS (
+  SELECT lineup_id, sum(salary) AS total_salary, count(*) AS n,
+         count(*) FILTER (WHERE position = 'QB') AS qb, count(*) FILTER (WHERE position = 'RB') AS rb,
+         count(*) FILTER (WHERE position = 'WR') AS wr, count(*) FILTER (WHERE position = 'TE') AS te,
+         count(*) FILTER (WHERE position = 'DST') AS dst
+  FROM matched GROUP BY 1),
+out AS (
+  SELECT s.lineup_id, CAST(coalesce(p.members, 0) AS INTEGER) AS members,
+         coalesce(p.members, 0) = coalesce(p.distinct_members, 0) AS distinct_ok,
+         coalesce(p.unknown, 0) = 0 AS known_ok,
+         coalesce(m.total_salary, 0.0) AS total_salary,
+         coalesce(m.qb = 1 AND m.rb BETWEEN 2 AND 3 AND m.wr BETWEEN 3 AND 4 AND m.te BETWEEN 1 AND 2
+                  AND m.dst = 1 AND m.n = 9 AND m.qb + m.rb + m.wr + m.te + m.dst = 9, false)
+           AS positions_ok
+  FROM saved_lineups s LEFT JOIN per p USING (lineup_id) LEFT JOIN mine m USING (lineup_id))
+SELECT lineup_id, members, distinct_ok, known_ok, total_salary, total_salary <= 50000 AS cap_ok,
+       positions_ok,
+       members = 9 AND distinct_ok AND known_ok AND total_salary <= 50000 AND positions_ok AS legal
+FROM out"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capstack.operators import cleaning, scoring
+from capstack.plans import sqlparts as sql
 from capstack.plans.context import Derived
 
 
@@ -118,3 +119,77 @@ def vorp_leaders(spark: SparkSession, folder: str, top_n: int = 5) -> DataFrame:
     return (scored.withColumn("leader_rank", F.row_number().over(w))
             .where(F.col("leader_rank") <= top_n)
             .select("draft_group_id", "position", "leader_rank", "player_id", "vorp"))
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+_BASE = f"WITH {sql.OK_LINES}, {sql.CLEAN}"
+
+LINES_NOT_IN_PROGRESS_SQL = f"""WITH {sql.OK_LINES}
+SELECT download_id, line_no, game_info FROM ok_lines WHERE {sql.NOT_IN_PROGRESS}"""
+
+PARSED_NUMBERS_SQL = f"""WITH {sql.OK_LINES}
+SELECT download_id, line_no, {sql.SALARY} AS salary, {sql.POINTS} AS avg_points FROM ok_lines"""
+
+CLEAN_PLAYERS_SQL = f"""{_BASE}
+SELECT download_id, draft_group_id, player_id, name, position, game_info, salary, avg_points
+FROM clean"""
+
+PLAYER_IDS_SQL = f"""WITH {sql.OK_LINES}
+SELECT download_id, CAST(line_no AS BIGINT) AS player_id, site_id AS source_id FROM ok_lines"""
+
+SCANNED_LINES_SQL = f"""WITH {sql.OK_LINES}
+SELECT l.download_id, l.draft_group_id, CAST(l.line_no AS BIGINT) AS player_id, l.position,
+       l.name_id, l.name, l.site_id, l.roster_position, l.salary, l.game_info, l.team_abbrev,
+       l.avg_points, len({sql.missing_columns('d.header')}) = 0 AS header_ok
+FROM ok_lines l JOIN csv_downloads d USING (download_id)"""
+
+REPEATED_LINES_SQL = """SELECT download_id, line_no, count(*) AS copies FROM player_rows
+GROUP BY download_id, line_no HAVING count(*) > 1"""
+
+QUARANTINED_LINES_SQL = f"""WITH {sql.OK_LINES}
+SELECT * FROM (
+  SELECT download_id, line_no,
+         CASE WHEN NOT ({sql.NOT_IN_PROGRESS}) THEN 'in_progress'
+              WHEN {sql.SALARY} IS NULL THEN 'salary'
+              WHEN {sql.POINTS} IS NULL THEN 'avg_points' END AS reason,
+         salary, avg_points, game_info
+  FROM ok_lines) WHERE reason IS NOT NULL"""
+
+PLAYERS_PER_FILE_SQL = f"""WITH {sql.OK_LINES}
+SELECT d.download_id, count(l.line_no) AS players
+FROM csv_downloads d LEFT JOIN ok_lines l
+  ON l.download_id = d.download_id AND NOT coalesce(contains(l.game_info, 'In Progress'), false)
+WHERE d.outcome = 'ok' GROUP BY d.download_id"""
+
+POSITION_COUNTS_SQL = f"""{_BASE}
+SELECT download_id, position, count(*) AS players,
+       CAST(row_number() OVER (PARTITION BY download_id ORDER BY count(*) DESC, position) AS INTEGER)
+         AS position_rank
+FROM clean WHERE position IS NOT NULL GROUP BY download_id, position"""
+
+POSITION_MEANS_SQL = f"""{_BASE}
+SELECT download_id, position, count(*) AS players, avg(avg_points) AS mean_points
+FROM clean WHERE position IS NOT NULL GROUP BY download_id, position"""
+
+REPLACEMENT_LEVELS_SQL = f"""{_BASE}
+SELECT download_id, player_id, position,
+       CASE WHEN position IS NOT NULL THEN avg(avg_points) OVER (PARTITION BY download_id, position)
+       END AS replacement_level
+FROM clean"""
+
+VORP_SQL = f"""{_BASE}
+SELECT download_id, player_id,
+       CASE WHEN position IS NOT NULL
+            THEN avg_points - avg(avg_points) OVER (PARTITION BY download_id, position) END AS vorp
+FROM clean"""
+
+VORP_LEADERS_SQL = f"""WITH {sql.OK_LINES}, {sql.CLEAN}, {sql.SNAPSHOTS}, {sql.SNAPSHOT_CLEAN},
+scored AS (
+  SELECT draft_group_id, position, player_id,
+         avg_points - avg(avg_points) OVER (PARTITION BY download_id, position) AS vorp
+  FROM snapshot_clean WHERE position IN ('QB', 'RB', 'WR', 'TE', 'DST'))
+SELECT draft_group_id, position,
+       CAST(row_number() OVER (PARTITION BY draft_group_id, position
+                               ORDER BY vorp DESC, player_id) AS INTEGER) AS leader_rank,
+       player_id, vorp
+FROM scored QUALIFY leader_rank <= 5"""

@@ -39,14 +39,21 @@ def snapshot_names(d: Derived) -> DataFrame:
     return d.snapshot_clean.withColumn("normalized_name", normalize_name(F.col("name")))
 
 
-def excluded_players(d: Derived) -> DataFrame:
-    """(scenario_id, player_id, normalized_name) of every current player a
-    request excludes: all namesakes of an excluded name, any position."""
-    tokens = (requests.exclusion_tokens(d.tables.scenarios)
+def excluded_players(d: Derived, scenarios: DataFrame | None = None,
+                     players: DataFrame | None = None, key: str = "draft_group_id") -> DataFrame:
+    """(scenario_id, player_id, normalized_name) of every pool player a
+    request excludes: all namesakes of an excluded name, any position.
+
+    By default pools are the slates' current clean players; ``players`` and
+    ``key`` give other pools (for example one snapshot per request, keyed by
+    download_id, with ``scenarios`` carrying that key)."""
+    scenarios = d.tables.scenarios if scenarios is None else scenarios
+    tokens = (requests.exclusion_tokens(scenarios)
               .select("scenario_id", F.col("normalized").alias("normalized_name")).distinct()
-              .join(d.tables.scenarios.select("scenario_id", "draft_group_id"), "scenario_id"))
-    players = snapshot_names(d).select("draft_group_id", "player_id", "normalized_name")
-    return (tokens.join(players, ["draft_group_id", "normalized_name"])
+              .join(scenarios.select("scenario_id", key), "scenario_id"))
+    pool = snapshot_names(d) if players is None else players.withColumn(
+        "normalized_name", normalize_name(F.col("name")))
+    return (tokens.join(pool.select(key, "player_id", "normalized_name"), [key, "normalized_name"])
             .select("scenario_id", "player_id", "normalized_name"))
 
 
@@ -91,11 +98,12 @@ def namesake_groups(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_m.player_id").alias("player_ids"), F.col("_m.position").alias("positions")))
 
 
-def request_keys(d: Derived) -> DataFrame:
+def request_keys(d: Derived, scenarios: DataFrame | None = None) -> DataFrame:
     """Per scenario, the key that decides its answer: slate, effective method
     and model, and the set of excluded names."""
-    scen = requests.resolve(d.tables.scenarios)
-    lists = requests.exclusion_lists(d.tables.scenarios)
+    scenarios = d.tables.scenarios if scenarios is None else scenarios
+    scen = requests.resolve(scenarios)
+    lists = requests.exclusion_lists(scenarios)
     return (scen.join(lists, "scenario_id")
             .select("scenario_id", "draft_group_id", "effective_method", "effective_model",
                     F.array_sort(F.array_distinct("exclusions")).alias("exclusion_set"),

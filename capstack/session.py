@@ -14,7 +14,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
+# Local runs hold executors inside the driver JVM, so its heap is the memory.
+LOCAL_DRIVER_MEMORY = "12g"
 
 
 def build_session(master: str = "local[8]", app_name: str = "capstack",
@@ -23,6 +26,8 @@ def build_session(master: str = "local[8]", app_name: str = "capstack",
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        settings["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -32,8 +37,12 @@ def build_session(master: str = "local[8]", app_name: str = "capstack",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder: the one the cluster names in
+    spark.checkpoint.dir, or one already set on the SparkContext."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.getCheckpointDir()
+    if current.isPresent():
+        return current.get()
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
     return configured
