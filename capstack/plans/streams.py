@@ -33,6 +33,13 @@ def _source(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+SNAPSHOT_ROW_SCHEMA = ("line_no int, download_id bigint, requested_at timestamp, name string, "
+                       "position string, salary string, avg_points string, game_info string, "
+                       "draft_group_id string")
+LINEUP_SCHEMA = ("lineup_rank int, player_ids array<bigint>, total_salary double, "
+                 "total_points double, draft_group_id string")
+
+
 class SnapshotStore:
     """Current snapshot per slate kept from landed downloads and lines."""
 
@@ -78,7 +85,9 @@ class SnapshotStore:
 
     def final_rows(self) -> DataFrame:
         current = self.current()
-        stored = self.spark.read.parquet(f"{self.root}/snapshot_rows")
+        # Slate ids are text: read the partition column with its stored type
+        # rather than letting partition discovery turn '0110' into 110.
+        stored = self.spark.read.schema(SNAPSHOT_ROW_SCHEMA).parquet(f"{self.root}/snapshot_rows")
         return stored.join(current.select("draft_group_id", "download_id"),
                            ["draft_group_id", "download_id"], "left_semi")
 
@@ -155,7 +164,8 @@ def stream_best_lineups(spark: SparkSession, folder: str, root: str | None = Non
         sinks.write_partitions(out, f"{root}/lineups", ["draft_group_id"], "parquet")
 
     run_snapshot_streams(spark, folder, root, recompute)
-    return (spark.read.parquet(f"{root}/lineups").where("lineup_rank IS NOT NULL")
+    return (spark.read.schema(LINEUP_SCHEMA).parquet(f"{root}/lineups")
+            .where("lineup_rank IS NOT NULL")
             .select("draft_group_id", "lineup_rank", "player_ids", "total_salary", "total_points"))
 
 

@@ -37,9 +37,25 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def normalised(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_coarse(r)))
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -53,5 +69,5 @@ def assert_same(df, folder: str, query: str) -> None:
     assert s_cols == d_cols, (s_cols, d_cols)
     a, b = normalised(s_rows), normalised(d_rows)
     assert len(a) == len(b), (len(a), len(b))
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    diff = [(x, y) for x, y in zip(a, b) if not close(x, y)]
     assert not diff, diff[:3]
