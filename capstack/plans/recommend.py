@@ -210,12 +210,13 @@ def objective_grid(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("prediction").alias("objective_value")))
     vorp = F.when(F.col("position").isNotNull(), F.col("avg_points") - F.avg("avg_points").over(
         Window.partitionBy("download_id", "position")))
-    plain = current.select("download_id", "player_id",
-                           F.explode(F.array(
-                               F.struct(F.lit("standard").alias("objective"),
-                                        F.col("avg_points").alias("objective_value")),
-                               F.struct(F.lit("vorp").alias("objective"),
-                                        vorp.alias("objective_value")))).alias("o")).select(
+    plain = current.withColumn("vorp_value", vorp).select(
+        "download_id", "player_id",
+        F.explode(F.array(
+            F.struct(F.lit("standard").alias("objective"),
+                     F.col("avg_points").alias("objective_value")),
+            F.struct(F.lit("vorp").alias("objective"),
+                     F.col("vorp_value").alias("objective_value")))).alias("o")).select(
         "download_id", "player_id", "o.objective", "o.objective_value")
     values = plain.unionByName(fitted)
     pool = (current.join(values, ["download_id", "player_id"])
