@@ -132,6 +132,16 @@ def _cols(names: list[str], prefix: str = "") -> str:
     return ", ".join(f"{prefix}`{n}`" for n in names)
 
 
+def _tags(limit: int | None) -> list[str]:
+    """Extra partition columns of the search: the overlap counts when the
+    overlap with earlier lineups is limited."""
+    return [] if limit is None else ["counts"]
+
+
+def _within(limit: int) -> str:
+    return f"NOT exists(counts, c -> c > {limit})"
+
+
 def _dominator_filter(df: DataFrame, part: list[str], k: int) -> DataFrame:
     """Keep rows with fewer than ``k`` dominators within ``part``.
 
@@ -149,13 +159,16 @@ def _dominator_filter(df: DataFrame, part: list[str], k: int) -> DataFrame:
     return df.where(f"score > _best{k}").drop(*names)
 
 
-def _prune_players(players: DataFrame, group: list[str], rules: RosterRules, k: int) -> DataFrame:
+def _prune_players(players: DataFrame, group: list[str], rules: RosterRules, k: int,
+                   tags: list[str]) -> DataFrame:
     """Drop players beaten by at least ``max_count + k - 1`` cheaper-or-equal
-    players of the same position: any lineup using one of them has k better
-    versions, each one swap away. One window chain over (group, position)."""
+    players of the same position (and the same marks, when overlap is
+    limited): any lineup using one of them has k better versions, each one
+    swap away. One window chain over (group, position)."""
     limits = {r.position: r.max_count + k - 1 for r in rules.positions}
     deepest = max(limits.values())
-    frame = (f"(PARTITION BY {_cols(group)}, position ORDER BY salary, score DESC, player_id "
+    frame = (f"(PARTITION BY {_cols(group + tags)}, position "
+             "ORDER BY salary, score DESC, player_id "
              "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     df = players
     for j in range(1, deepest + 1):
@@ -163,14 +176,15 @@ def _prune_players(players: DataFrame, group: list[str], rules: RosterRules, k:
         df = df.selectExpr("*", f"coalesce(max({source}) OVER {frame}, {LOW_SCORE}) AS _best{j}")
     cases = " ".join(f"WHEN position = '{p}' THEN _best{depth}" for p, depth in limits.items())
     return (df.where(f"score > CASE {cases} END")
-            .select(*group, "player_id", "position", "salary", "score", "points"))
+            .select(*group, "player_id", "position", "salary", "score", "points", *tags))
 
 
 def _position_combos(singles: DataFrame, group: list[str], rule: PositionRule,
-                     k: int, cap: float) -> DataFrame:
+                     k: int, cap: float, limit: int | None) -> DataFrame:
     """Frontier combinations of one position for every size in
     [min_count, max_count]: columns group, position, size, ids, salary,
-    score, points.
+    score, points (and counts, the per-earlier-lineup overlap, when
+    ``limit`` is set).
 
     Combinations grow in id order: each step joins the open combinations
     with the position's players of a larger id. Matching a combination with
@@ -178,17 +192,19 @@ def _position_combos(singles: DataFrame, group: list[str], rule: PositionRule,
     to be used as it is, so every intermediate result feeds exactly one later
     step and no subtree of the plan is evaluated twice.
     """
+    tags = _tags(limit)
     players = singles.where(F.col("position") == rule.position)
     current = players.selectExpr(*group, "array(player_id) AS ids", "player_id AS last",
-                                 "salary", "score", "points", "1 AS size", "true AS open")
+                                 "salary", "score", "points", "1 AS size", "true AS open",
+                                 *(["marks AS counts"] if tags else []))
     ext = players.selectExpr(*group, "player_id AS _pid", "salary AS _sal", "score AS _sc",
-                             "points AS _pt")
+                             "points AS _pt", *(["marks AS _mk"] if tags else []))
     on_group = " AND ".join(f"c.`{g}` = p.`{g}`" for g in group)
     for _ in range(1, rule.max_count):
         # Only combinations with fewer than k dominators among those of the
         # same size and last id are extended: their extensions never collide
         # with the dominators, so every dropped one has k better versions.
-        kept = _dominator_filter(current, group + ["size", "last"], k).alias("c")
+        kept = _dominator_filter(current, group + ["size", "last"] + tags, k).alias("c")
         cond = (f"{on_group} AND ((c.open AND p._pid > c.last AND c.salary + p._sal <= {cap}) "
                 f"OR (p._pid = c.last AND c.size >= {rule.min_count}))")
         current = kept.join(ext.alias("p").hint("merge"), F.expr(cond)).selectExpr(
@@ -199,29 +215,38 @@ def _position_combos(singles: DataFrame, group: list[str], rule: PositionRule,
             "c.score + IF(p._pid <> c.last, p._sc, 0L) AS score",
             "c.points + IF(p._pid <> c.last, p._pt, 0.0) AS points",
             "c.size + IF(p._pid <> c.last, 1, 0) AS size",
-            "p._pid <> c.last AS open")
+            "p._pid <> c.last AS open",
+            *(["IF(p._pid <> c.last, zip_with(c.counts, p._mk, (x, y) -> x + y), c.counts) "
+               "AS counts"] if tags else []))
+        if tags:
+            current = current.where(_within(limit))
     done = current.where(f"size >= {rule.min_count}")
-    return (_dominator_filter(done, group + ["size"], k)
+    return (_dominator_filter(done, group + ["size"] + tags, k)
             .selectExpr(*group, f"'{rule.position}' AS position", "size", "ids", "salary",
-                        "score", "points"))
+                        "score", "points", *tags))
 
 
 def _merge(left: DataFrame, right: DataFrame, group: list[str], cap: float,
-           min_after: int, max_after: int, k: int) -> DataFrame:
+           min_after: int, max_after: int, k: int, limit: int | None = None) -> DataFrame:
     """All pairs of a partial lineup (count ``n``) and a position combination
-    (``size``) that fit the cap and keep the count reachable; K-layer frontier
-    per resulting count."""
+    (``size``) that fit the cap, keep the count reachable and (with ``limit``)
+    stay within the overlap limit; K-layer frontier per resulting count."""
+    tags = _tags(limit)
     on_group = " AND ".join(f"a.`{g}` = b.`{g}`" for g in group)
     cond = (f"{on_group} AND a.salary + b.salary <= {cap} "
             f"AND a.n + b.size BETWEEN {min_after} AND {max_after}")
+    summed = "zip_with(a.counts, b.counts, (x, y) -> x + y)"
+    if tags:
+        cond += f" AND NOT exists({summed}, c -> c > {limit})"
     joined = left.alias("a").join(right.alias("b").hint("merge"), F.expr(cond)).selectExpr(
         *[f"a.`{g}` AS `{g}`" for g in group],
         "a.n + b.size AS n",
         "array_sort(concat(a.ids, b.ids)) AS ids",
         "a.salary + b.salary AS salary",
         "a.score + b.score AS score",
-        "a.points + b.points AS points")
-    return _dominator_filter(joined, group + ["n"], k)
+        "a.points + b.points AS points",
+        *([f"{summed} AS counts"] if tags else []))
+    return _dominator_filter(joined, group + ["n"] + tags, k)
 
 
 def _attach_last(partial: DataFrame, combos: DataFrame, group: list[str],
@@ -268,13 +293,22 @@ def _attach_last(partial: DataFrame, combos: DataFrame, group: list[str],
 
 
 def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,
-                k: int = 3, partitions: int | None = None) -> DataFrame:
+                k: int = 3, partitions: int | None = None,
+                overlap_limit: int | None = None) -> DataFrame:
     """The ``k`` best distinct legal lineups of every pool.
 
     ``pool`` has the group columns plus player_id (unique within a group),
     position, salary and objective. Players whose position is not a rule
     position, or whose salary or objective is null, are never chosen.
 
+    With ``overlap_limit``, the pool also has ``marks``: an array of 0/1 of
+    the same length in every row of a group, entry i saying whether the
+    player belongs to the group's i-th earlier lineup. Only lineups sharing
+    at most ``overlap_limit`` players with each earlier lineup are legal.
+    The search then carries, per partial lineup, the vector of overlap
+    counts, and compares partial lineups only with those of equal counts: a
+    swap between two of them keeps every overlap, so all pruning stays exact.
+
     Returns group columns, lineup_rank (1 = best), player_ids (ascending),
     total_salary, total_points (sum of objectives) and total_score (the exact
     rounded sum used for ranking). Groups without a legal lineup give no rows.
@@ -293,7 +327,10 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
                .selectExpr(*group, "CAST(player_id AS BIGINT) AS player_id", "position",
                            "CAST(salary AS DOUBLE) AS salary",
                            f"CAST(round(objective * {SCORE_SCALE}) AS BIGINT) AS score",
-                           "CAST(objective AS DOUBLE) AS points"))
+                           "CAST(objective AS DOUBLE) AS points",
+                           *(["CAST(marks AS ARRAY<INT>) AS marks"]
+                             if overlap_limit is not None else [])))
+    tags = ["marks"] if overlap_limit is not None else []
     # Writing the prepared pool to the shared checkpoint folder cuts the plan
     # the search is built on: every later step is then analysed against a
     # plain scan instead of the whole upstream job.
@@ -305,11 +342,13 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
 
     # The pruned pool feeds every position's chain; persisting it keeps its
     # hash partitioning (so no chain shuffles again) and computes it once.
-    pruned = _prune_players(players, group, rules, k).persist(StorageLevel.MEMORY_AND_DISK)
+    pruned = (_prune_players(players, group, rules, k, tags)
+              .persist(StorageLevel.MEMORY_AND_DISK))
     # Materialise now: a cache reports its partitioning only once built.
     pruned.count()
     order = rules.merge_order()
-    combos = {rule.position: _position_combos(pruned, group, rule, k, cap) for rule in order}
+    combos = {rule.position: _position_combos(pruned, group, rule, k, cap, overlap_limit)
+              for rule in order}
 
     def of(position: str) -> DataFrame:
         return combos[position].drop("position")
@@ -327,15 +366,20 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     lo, hi = reachable(0)
     partial = (of(first.position).where((F.col("size") >= lo) & (F.col("size") <= hi))
                .withColumnRenamed("size", "n"))
-    partial = _dominator_filter(partial, group + ["n"], k)
+    partial = _dominator_filter(partial, group + ["n"] + _tags(overlap_limit), k)
     for i, rule in enumerate(order[1:-1], start=1):
         lo, hi = reachable(i)
-        partial = _merge(partial, of(rule.position), group, cap, lo, hi, k)
-    if len(order) > 1:
+        partial = _merge(partial, of(rule.position), group, cap, lo, hi, k, overlap_limit)
+    if len(order) > 1 and overlap_limit is not None:
+        # The budget lookup cannot match overlap vectors, so the last
+        # position is merged pairwise like the others.
+        lineups = _merge(partial, of(order[-1].position), group, cap, rules.roster_size,
+                         rules.roster_size, k, overlap_limit).drop("n", "counts")
+    elif len(order) > 1:
         lineups = _attach_last(partial, of(order[-1].position), group, cap,
                                rules.roster_size, k)
     else:
-        lineups = partial.where(F.col("n") == rules.roster_size).drop("n")
+        lineups = partial.where(F.col("n") == rules.roster_size).drop("n", "counts")
 
     rank = (f"row_number() OVER (PARTITION BY {_cols(group)} "
             "ORDER BY score DESC, salary, ids) AS lineup_rank")
@@ -343,3 +387,43 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
             .where(f"lineup_rank <= {k}")
             .selectExpr(*group, "lineup_rank", "ids AS player_ids", "salary AS total_salary",
                         "points AS total_points", "score AS total_score"))
+
+
+def diverse_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,
+                    k: int = 5, overlap_limit: int = 6) -> DataFrame:
+    """Up to ``k`` lineups per pool for multi-entry play: lineup 1 is the
+    best legal lineup, lineup j the best legal lineup sharing at most
+    ``overlap_limit`` players with each of lineups 1 to j-1 (the greedy pass
+    over the full ranking, computed without enumerating it). A pool stops
+    when no lineup is left.
+
+    Each step is one exact search over all pools at once, with every player
+    marked by the earlier lineups of its pool that contain it; the loop runs
+    ``k`` times on the driver whatever the data size. Returns group columns,
+    set_rank, player_ids, total_salary, total_points and total_score.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    # Read once per step: written out so each step starts from a plain scan.
+    pool = cut_lineage(pool.select(*group, "player_id", "position", "salary", "objective"))
+    chosen = None
+    for step in range(1, k + 1):
+        if chosen is None:
+            found = top_lineups(pool, group, rules, 1)
+        else:
+            members = (chosen.select(*group, "set_rank", F.explode("player_ids").alias("player_id"))
+                       .groupBy(*group, "player_id").agg(F.collect_set("set_rank").alias("_in")))
+            marked = (pool.join(members, group + ["player_id"], "left")
+                      .withColumn("marks", F.expr(f"transform(sequence(1, {step - 1}), "
+                                                  "i -> IF(array_contains(_in, i), 1, 0))"))
+                      .drop("_in"))
+            found = top_lineups(marked, group, rules, 1, overlap_limit=overlap_limit)
+        found = cut_lineage(found.drop("lineup_rank").withColumn("set_rank", F.lit(step)))
+        if chosen is None:
+            chosen = found
+        elif found.isEmpty():
+            break
+        else:
+            chosen = cut_lineage(chosen.unionByName(found))
+    return chosen.select(*group, "set_rank", "player_ids", "total_salary", "total_points",
+                         "total_score")

@@ -59,6 +59,18 @@ def near_optimal_lineups(spark: SparkSession, folder: str) -> DataFrame:
                                           "total_points")
 
 
+def diverse_lineups(spark: SparkSession, folder: str, k: int = 5,
+                    overlap_limit: int = 6) -> DataFrame:
+    """A set of up to k lineups per slate for multi-entry play, each sharing
+    at most ``overlap_limit`` players with every earlier one; an overlap
+    limit of 8 gives the k best lineups."""
+    d = Derived(spark, folder)
+    found = search.diverse_lineups(_points_pool(d.snapshot_clean), ["draft_group_id"],
+                                   rules_of(d), k, overlap_limit)
+    return found.select("draft_group_id", "set_rank", "player_ids", "total_salary",
+                        "total_points")
+
+
 def lineup_members(spark: SparkSession, folder: str) -> DataFrame:
     """Members of each slate's three best lineups with their player records,
     numbered 1 to 9 by ascending player id."""

@@ -3,7 +3,9 @@
 import itertools
 import random
 
-from capstack.operators.lineups import RosterRules, top_lineups
+import pytest
+
+from capstack.operators.lineups import RosterRules, diverse_lineups, top_lineups
 
 RULES = {"QB": (1, 1), "RB": (2, 3), "WR": (3, 4), "TE": (1, 2), "DST": (1, 1)}
 
@@ -97,3 +99,32 @@ def test_laws_on_deep_pools(spark):
     without = df.where(f"NOT (g = 0 AND player_id = {best0.player_ids[0]})")
     again = [r for r in top_lineups(without, ["g"], RosterRules.classic(), 1).collect() if r.g == 0]
     assert again[0].total_score <= best0.total_score
+
+
+def greedy_diverse(players, k, limit):
+    """Walk the full ranking of legal lineups, keeping each lineup that shares
+    at most ``limit`` players with every one kept before it."""
+    kept = []
+    for score, salary, ids in brute_force(players, 10 ** 9):
+        if all(len(set(ids) & set(other)) <= limit for _, _, other in kept):
+            kept.append((score, salary, ids))
+            if len(kept) == k:
+                break
+    return kept
+
+
+@pytest.mark.parametrize("limit", [5, 6, 8])
+def test_diverse_matches_greedy_over_full_ranking(spark, limit):
+    pools = random_pools(11, 12)
+    rows = [(g,) + p for g, ps in pools.items() for p in ps]
+    df = spark.createDataFrame(rows, "g long, player_id long, position string, salary double, "
+                                     "objective double")
+    got = {}
+    for r in diverse_lineups(df, ["g"], RosterRules.classic(), 4, limit).collect():
+        got.setdefault(r.g, []).append((r.set_rank, -r.total_score, r.total_salary,
+                                        list(r.player_ids)))
+    for g, players in pools.items():
+        expected = greedy_diverse(players, 4, limit)
+        mine = [(s, sal, ids) for _, s, sal, ids in sorted(got.get(g, []))]
+        assert [r for r, *_ in sorted(got.get(g, []))] == list(range(1, len(mine) + 1))
+        assert mine == [(s, sal, ids) for s, sal, ids in expected], g
