@@ -250,7 +250,7 @@ def _merge(left: DataFrame, right: DataFrame, group: list[str], cap: float,
 
 
 def _attach_last(partial: DataFrame, combos: DataFrame, group: list[str],
-                 cap: float, roster_size: int, k: int) -> DataFrame:
+                 cap: float, roster_size: int, k: int, limit: int | None = None) -> DataFrame:
     """For each partial lineup, the k best combinations of the last position
     of the missing size within the remaining cap; returns full lineups.
 
@@ -260,17 +260,29 @@ def _attach_last(partial: DataFrame, combos: DataFrame, group: list[str],
     then holds, at each partial lineup, exactly its k best affordable
     completions. The j-th best of a prefix is the running max of
     least(key, (j-1)-th best of the strictly earlier prefix).
+
+    With an overlap limit the sweep runs once per overlap vector of the
+    combinations: each partial lineup joins every vector it can take
+    without passing the limit, and the final ranking keeps its best pick.
     """
+    tags = _tags(limit)
     key = ("named_struct('score', score, 'neg_salary', -salary, "
            "'neg_ids', transform(ids, x -> -x), 'salary', salary, 'points', points, 'ids', ids)")
     b = combos.selectExpr(*group, "size", "salary AS budget", "0 AS kind", "ids", "salary",
-                          "score", "points", f"{key} AS key")
+                          "score", "points", f"{key} AS key", *tags)
     key_type = b.schema["key"].dataType.simpleString()
     a = partial.selectExpr(*group, f"{roster_size} - n AS size", f"{cap} - salary AS budget",
                            "1 AS kind", "ids", "salary", "score", "points",
-                           f"CAST(NULL AS {key_type}) AS key")
+                           f"CAST(NULL AS {key_type}) AS key",
+                           *(["counts AS _own"] if tags else []))
+    if tags:
+        classes = combos.select(*group, "size", "counts").distinct()
+        a = (a.join(classes, group + ["size"])
+             .where(f"NOT exists(zip_with(_own, counts, (x, y) -> x + y), c -> c > {limit})")
+             .drop("_own"))
     rows = b.unionByName(a)
-    order = f"PARTITION BY {_cols(group)}, size ORDER BY budget, kind, score DESC, ids"
+    order = (f"PARTITION BY {_cols(group + tags)}, size "
+             "ORDER BY budget, kind, score DESC, ids")
     upto = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     before = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     for j in range(1, k + 1):
@@ -370,14 +382,9 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     for i, rule in enumerate(order[1:-1], start=1):
         lo, hi = reachable(i)
         partial = _merge(partial, of(rule.position), group, cap, lo, hi, k, overlap_limit)
-    if len(order) > 1 and overlap_limit is not None:
-        # The budget lookup cannot match overlap vectors, so the last
-        # position is merged pairwise like the others.
-        lineups = _merge(partial, of(order[-1].position), group, cap, rules.roster_size,
-                         rules.roster_size, k, overlap_limit).drop("n", "counts")
-    elif len(order) > 1:
+    if len(order) > 1:
         lineups = _attach_last(partial, of(order[-1].position), group, cap,
-                               rules.roster_size, k)
+                               rules.roster_size, k, overlap_limit)
     else:
         lineups = partial.where(F.col("n") == rules.roster_size).drop("n", "counts")
 
