@@ -26,10 +26,16 @@ def request_groups(d: Derived) -> DataFrame:
     with the key columns, for requests whose slate has a current snapshot."""
     keys = request_keys(d).join(d.snapshots.select("draft_group_id", "download_id"),
                                 "draft_group_id")
-    w = Window.partitionBy("draft_group_id", "effective_method", "effective_model", "exclusion_set")
+    w = Window.partitionBy("draft_group_id", "effective_method", _solve_model(), "exclusion_set")
     return keys.withColumn("representative", F.min("scenario_id").over(w))
 
 
+def _solve_model():
+    """The model as far as it changes the objective: only regression
+    requests read a model's predictions, so the others share one solve."""
+    return F.when(F.col("effective_method") == "regression", F.col("effective_model"))
+
+
 def request_pools(d: Derived, groups: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     """Per representative request, its pool and each player's objective.
 
@@ -257,7 +263,7 @@ def asof_lineups(d: Derived, scenarios: DataFrame, k: int = 3) -> DataFrame:
             .where(F.col("visible").isNotNull() & (F.col("visible.outcome") == "ok"))
             .select("scenario_id", F.col("visible.download_id").alias("download_id")))
     keys = request_keys(d, scenarios).join(asof, "scenario_id")
-    wk = Window.partitionBy("download_id", "effective_method", "effective_model", "exclusion_set")
+    wk = Window.partitionBy("download_id", "effective_method", _solve_model(), "exclusion_set")
     groups = keys.withColumn("representative", F.min("scenario_id").over(wk))
     removed = excluded_players(d, scenarios.join(asof, "scenario_id"), d.clean, "download_id")
     pools = request_pools(d, groups, removed)
