@@ -17,7 +17,8 @@ only on that part), which makes every pruning step below exact.
 Stages, all keyed by the pool's group columns:
 
 1. Player pruning: a player beaten by ``max_count + K - 1`` cheaper-or-equal
-   players of the same position can never be in the top K.
+   players of the same position can never be in the top K. It runs first
+   within hash chunks of each pool (spread over tasks), then per pool.
 2. Per position, combinations of 1..max_count players grown in id order; after
    each step only combinations with fewer than K dominators among those with
    the same last id are extended, and each size keeps its K-layer frontier.
@@ -55,6 +56,8 @@ from capstack.session import cut_lineage
 LOW_SCORE = -(2 ** 62)
 # Objective values are compared after rounding to this many decimals.
 SCORE_SCALE = 1_000_000
+# Hash chunks per pool for the first, spread-out player pruning pass.
+PRUNE_CHUNKS = 16
 
 
 @dataclass(frozen=True)
@@ -346,6 +349,12 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     # Writing the prepared pool to the shared checkpoint folder cuts the plan
     # the search is built on: every later step is then analysed against a
     # plain scan instead of the whole upstream job.
+    # A first pruning pass inside hash chunks of each pool spreads even one
+    # huge pool over many tasks; it is exact because a player beaten often
+    # enough within its chunk is beaten at least as often in the whole pool.
+    # Only the survivors, a small frontier per chunk, meet per pool below.
+    chunked = players.withColumn("_chunk", F.pmod(F.xxhash64("player_id"), F.lit(PRUNE_CHUNKS)))
+    players = _prune_players(chunked, group + ["_chunk"], rules, k, tags).drop("_chunk")
     players = (cut_lineage(players)
                # One explicit shuffle by group: every later join and window is
                # keyed by the group, so the whole search runs in this layout,

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from capstack.operators import lineups as search_module
 from capstack.operators.lineups import RosterRules, diverse_lineups, top_lineups
 
 RULES = {"QB": (1, 1), "RB": (2, 3), "WR": (3, 4), "TE": (1, 2), "DST": (1, 1)}
@@ -128,3 +129,29 @@ def test_diverse_matches_greedy_over_full_ranking(spark, limit):
         mine = [(s, sal, ids) for _, s, sal, ids in sorted(got.get(g, []))]
         assert [r for r, *_ in sorted(got.get(g, []))] == list(range(1, len(mine) + 1))
         assert mine == [(s, sal, ids) for s, sal, ids in expected], g
+
+
+@pytest.mark.parametrize("chunks", [1, 2])
+def test_chunked_pruning_matches_brute_force(spark, monkeypatch, chunks):
+    """Few chunks per pool make the first pruning pass drop players."""
+    monkeypatch.setattr(search_module, "PRUNE_CHUNKS", chunks)
+    rng = random.Random(5)
+    pools = {}
+    for g in range(2):
+        players, pid = [], 0
+        for pos, c in {"QB": 3, "RB": 6, "WR": 11, "TE": 3, "DST": 2}.items():
+            for _ in range(c):
+                players.append((pid, pos, float(rng.choice(range(3000, 9000, 250))),
+                                float(rng.choice(range(0, 30)))))
+                pid += 1
+        pools[g] = players
+    rows = [(g,) + p for g, ps in pools.items() for p in ps]
+    df = spark.createDataFrame(rows, "g long, player_id long, position string, salary double, "
+                                     "objective double")
+    got = {}
+    for r in top_lineups(df, ["g"], RosterRules.classic(), 3).collect():
+        got.setdefault(r.g, []).append((r.lineup_rank, -r.total_score, r.total_salary,
+                                        list(r.player_ids)))
+    for g, players in pools.items():
+        mine = [(s, sal, ids) for _, s, sal, ids in sorted(got[g])]
+        assert mine == [tuple(x) for x in brute_force(players, 3)], g
