@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from capstack.llm import (
     exact_duplicates,
+    licenses,
+    main_text,
     mixing,
     near_duplicates,
     packing,
@@ -74,3 +76,14 @@ def toxicity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def license_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a document that reads like a licence notice."""
+    return licenses.license_notices(table(spark, folder, "documents"))
