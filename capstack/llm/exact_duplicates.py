@@ -130,7 +130,8 @@ def look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
             slots = hashed.slots(digests)
             found = (slots >= 0) & (_matrix(known["digest"])[slots] == digests).all(axis=1)
             for column in ("keep_id", "keep_hash", "copies"):
-                asked[column] = asked[column].mask(found, known[column].reindex(slots).set_axis(asked.index))
+                recorded = known[column].to_numpy()[np.maximum(slots, 0)]
+                asked[column] = np.where(found, recorded, asked[column].to_numpy())
         return asked.assign(known=found)[columns]
 
     shards = index.agg(F.coalesce(F.max("shards"), F.lit(1))).first()[0]

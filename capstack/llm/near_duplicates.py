@@ -26,7 +26,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstack.llm.components import connected_components
@@ -42,7 +42,9 @@ LEAST_ESTIMATE = 0.5
 SHORT_LIST = 32
 #: A node of long lists is compared in so many of them, the longest first.
 LONG_LISTS = 8
-BLOCK = 256
+BLOCK = 512
+#: So many document ids (about 40 MB) are sent to all tasks to pick texts; more are joined.
+SENT_TO_ALL = 2_000_000
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -92,7 +94,10 @@ def _rare_values(nodes: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """(node, shingles) of the nodes that occur in a list, read from one text each."""
-    wanted = nodes.join(rows.select("node").distinct(), "node", "left_semi").select("doc_id").distinct()
+    wanted = cut_lineage(
+        nodes.join(rows.select("node").distinct(), "node", "left_semi").select("doc_id").distinct())
+    if wanted.count() <= SENT_TO_ALL:
+        wanted = F.broadcast(wanted)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,7 +138,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _incidence(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
     found = np.zeros((len(sets), len(known)), np.float32)
-    for i, shingles in enumerate(sets):
+    for i, shingles in enumerate(sets if len(known) else []):
         at = np.searchsorted(known, shingles)
         at[at == len(known)] = 0
         found[i, at[known[at] == shingles]] = 1
@@ -147,7 +152,8 @@ def _block_links(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"a": [], "b": []}).astype("int64")
     x = [np.frombuffer(s, np.uint64) for s in left["shingles"]]
     y = [np.frombuffer(s, np.uint64) for s in right["shingles"]]
-    known = np.unique(np.concatenate(x))
+    known, times = np.unique(np.concatenate(x + y), return_counts=True)
+    known = known[times > 1]
     common = _incidence(x, known) @ _incidence(y, known).T
     total = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y])[None, :]
     apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :]
@@ -162,19 +168,23 @@ def _long_list_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
     loose member meets every member, in blocks, and only links leave a block."""
     parts = rows.groupBy("value", "component").agg(F.count("*").alias("members"))
     largest = parts.groupBy("value").agg(
-        F.max(F.struct("members", "component"))["component"].alias("largest"),
-        F.sum("members").alias("length"))
+        F.max(F.struct("members", "component")).alias("largest"), F.sum("members").alias("length"))
+
+    def blocks(size: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(size / BLOCK)).cast("int")
+
     placed = (
         rows.drop("length").join(largest, "value")
-        .withColumn("blocks", F.ceil(F.col("length") / BLOCK).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-        .withColumn("each", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("loose_blocks", blocks(F.col("length") - F.col("largest.members")))
+        .withColumn("all_blocks", blocks(F.col("length")))
+        .withColumn("place", F.xxhash64("node"))
     )
-    members = placed.select("value", "node", "component", F.col("each").alias("i"),
-                            F.col("block").alias("j"), F.lit(False).alias("loose_side"))
-    loose = placed.where("component != largest").select(
-        "value", "node", "component", F.col("block").alias("i"), F.col("each").alias("j"),
-        F.lit(True).alias("loose_side"))
+    members = placed.select(
+        "value", "node", "component", F.explode(F.sequence(F.lit(0), F.col("loose_blocks") - 1)).alias("i"),
+        F.pmod("place", "all_blocks").cast("int").alias("j"), F.lit(False).alias("loose_side"))
+    loose = placed.where("component != largest.component").select(
+        "value", "node", "component", F.pmod("place", "loose_blocks").cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1)).alias("j"), F.lit(True).alias("loose_side"))
     return (members.unionByName(loose).join(sets, "node")
             .groupBy("value", "i", "j").applyInPandas(_block_links, "a long, b long"))
 
