@@ -45,15 +45,3 @@ def normalize_name(col: Column) -> Column:
     letters = F.regexp_replace(folded, r"[^a-zA-Z \t\n\x0B\f\r\x1C-\x1F]", "")
     spaced = F.regexp_replace(letters, WHITESPACE_CLASS + "+", " ")
     return F.lower(F.trim(spaced))
-
-
-def normalize_name_py(name: str | None) -> str | None:
-    """The same normalisation in plain Python, for small local checks."""
-    import re
-
-    if name is None:
-        return None
-    text = _ascii_fold(name)
-    text = re.sub(r"[^a-zA-Z\s]", "", text)
-    text = re.sub(r"\s+", " ", text)
-    return text.strip().lower()

@@ -37,15 +37,23 @@ class Derived:
         """Current snapshot download per slate."""
         return snapshots.current_snapshots(self.tables.csv_downloads)
 
+    @cached_property
+    def current_lines(self) -> DataFrame:
+        """Lines of the current downloads alone, picked before repeated lines are
+        looked for, so that older player lists are not shuffled."""
+        current = self.snapshots.select("download_id")
+        rows = self.tables.player_rows.join(current, "download_id", "left_semi")
+        return cleaning.ok_download_lines(self.tables.csv_downloads, rows)
+
     @cached_property
     def snapshot_lines(self) -> DataFrame:
         """Lines of each slate's current snapshot, with requested_at."""
-        return snapshots.snapshot_lines(self.snapshots, self.lines)
+        return snapshots.snapshot_lines(self.snapshots, self.current_lines)
 
     @cached_property
     def snapshot_clean(self) -> DataFrame:
         """Clean players of each slate's current snapshot."""
-        return self.clean.join(self.snapshots.select("download_id"), "download_id", "left_semi")
+        return cleaning.clean_players(self.current_lines)
 
     @cached_property
     def rules(self) -> DataFrame:

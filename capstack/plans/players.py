@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from capstack.operators import cleaning, scoring
 from capstack.plans import sqlparts as sql
 from capstack.plans.context import Derived
+from capstack.sources import sinks
 
 
 def drop_in_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,13 +61,13 @@ def quarantine_player_rows(spark: SparkSession, folder: str,
                            output: str | None = None) -> DataFrame:
     """Lines that cleaning drops, with the reason and the raw text.
 
-    With ``output`` the quarantined lines are also written there as their own
-    Parquet table, partitioned by reason.
+    The lines are also stored as their own Parquet table, partitioned by reason,
+    under ``output`` or else under a new folder beside the checkpoints.
     """
     d = Derived(spark, folder)
     result = cleaning.quarantine_reasons(d.lines)
-    if output:
-        result.write.mode("overwrite").partitionBy("reason").parquet(output)
+    path = sinks.result_folder(spark, output, "quarantine_player_rows")
+    result.write.mode("overwrite").partitionBy("reason").parquet(path)
     return result
 
 

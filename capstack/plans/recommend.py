@@ -16,6 +16,7 @@ from capstack.operators import models
 from capstack.plans.context import Derived
 from capstack.plans.lineups import rules_of
 from capstack.plans.requests import excluded_players, request_keys
+from capstack.session import cut_lineage
 from capstack.sources import sinks
 
 OBJECTIVES = ("standard", "vorp") + models.MODEL_TYPES
@@ -137,7 +138,8 @@ def lineup_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineups_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One JSON document of lineups per request ({"lineups": []} when none).
-    With ``output`` the documents are also written as JSON files."""
+    The documents are also stored as JSON files under ``output``, or else under
+    a new folder beside the checkpoints."""
     d = Derived(spark, folder)
     found, pools, _ = solve_requests(d)
     members = _members(d, found, pools)
@@ -157,9 +159,10 @@ def lineups_json(spark: SparkSession, folder: str, output: str | None = None) ->
     out = (d.tables.scenarios.select("scenario_id").join(docs, "scenario_id", "left")
            .withColumn("_ls", F.coalesce(F.col("_l.l"), F.array()))
            .select("scenario_id", F.size("_ls").cast("int").alias("n_lineups"),
-                   F.to_json(F.struct(F.col("_ls").alias("lineups"))).alias("document")))
-    if output:
-        out.write.mode("overwrite").json(output)
+                   F.to_json(F.struct(F.col("_ls").alias("lineups")), {"ignoreNullFields": "false"})
+                   .alias("document")))
+    out = cut_lineage(out)  # else the search would run again for the caller
+    out.write.mode("overwrite").json(sinks.result_folder(spark, output, "lineups_json"))
     return out
 
 

@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from capstack.session import checkpoint_dir
+
+
+def result_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """Where a job stores its results: ``output``, or else a new folder of its
+    own beside the checkpoints, which all executors share."""
+    if output:
+        return output.rstrip("/")
+    shared = checkpoint_dir(spark)
+    if not shared:
+        raise ValueError(f"{job} stores its results: give an output folder or set spark.checkpoint.dir")
+    return f"{shared}/{job}-{uuid4()}"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite); partitions of
     keys absent from this batch keep their stored files."""
-    (df.write.mode("overwrite")
+    # Rows of a key are brought together first, so tasks do not each write a small file for it.
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .format(fmt)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from capstack.functions.html import first_draft_group_id
-from capstack.functions.names import normalize_name, normalize_name_py
+from capstack.functions.names import normalize_name
 from capstack.functions.numeric import parse_points, parse_salary
 
 
@@ -14,7 +14,7 @@ def test_normalize_names(spark):
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "name string")
     got = {r.name: r.n for r in df.select("name", normalize_name(F.col("name")).alias("n")).collect()}
     for raw, want in cases.items():
-        assert got[raw] == want == normalize_name_py(raw)
+        assert got[raw] == want
     assert got[None] is None
     # Idempotent and case-blind.
     twice = df.select(normalize_name(normalize_name(F.col("name"))).alias("n"),
