@@ -9,7 +9,8 @@ sketch is its SKETCH smallest numbers. The steps are:
 2. Inverted lists say which nodes retain each number. Linked nodes share at
    least SHARED retained numbers (it fails for fewer than one linked pair in
    100,000), so a node needs to appear only in the lists of its rarest numbers:
-   frequent passages in otherwise different texts bring no candidates.
+   frequent passages in otherwise different texts bring no candidates. Of lists
+   with the same members, one stands for all.
 3. Each node is compared with its lists' most typical node. That links most
    members of a family of copies without comparing them all.
 4. What the links of step 3 have not joined is compared in full: short lists
@@ -40,8 +41,6 @@ SHARED = SKETCH // 2
 LEAST_ESTIMATE = 0.5
 #: Lists up to this length are compared pair by pair, longer ones in blocks.
 SHORT_LIST = 32
-#: A node of long lists is compared in so many of them, the longest first.
-LONG_LISTS = 8
 BLOCK = 512
 #: So many document ids (about 40 MB) are sent to all tasks to pick texts; more are joined.
 SENT_TO_ALL = 2_000_000
@@ -70,8 +69,8 @@ def shingle_sketches(docs: DataFrame) -> DataFrame:
 
 
 def _rare_values(nodes: DataFrame) -> DataFrame:
-    """(value, node, typical, length): the inverted lists, each node only in
-    those of its rarest retained numbers, and only lists of two or more."""
+    """(value, node, typical, length, pivot): the inverted lists, each node only
+    in those of its rarest retained numbers, and only different lists of two or more."""
     values = nodes.select("node", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     frequent = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     shared = (
@@ -88,8 +87,11 @@ def _rare_values(nodes: DataFrame) -> DataFrame:
         .select("node", "typical", F.col("entry.value").alias("value"))
     )
     lists = rows.groupBy("value").agg(
-        F.count("*").alias("length"), F.max(F.struct("typical", "node"))["node"].alias("pivot"))
-    return cut_lineage(rows.join(lists.where("length > 1"), "value"))
+        F.count("*").alias("length"), F.max(F.struct("typical", "node"))["node"].alias("pivot"),
+        F.bit_xor(F.xxhash64("node")).alias("members"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("members_again"))
+    different = (lists.where("length > 1").groupBy("length", "pivot", "members", "members_again")
+                 .agg(F.min("value").alias("value")).select("value", "length", "pivot"))
+    return cut_lineage(rows.join(different, "value"))
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -174,7 +176,7 @@ def _long_list_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
         return F.greatest(F.lit(1), F.ceil(size / BLOCK)).cast("int")
 
     placed = (
-        rows.drop("length").join(largest, "value")
+        rows.join(largest, "value")
         .withColumn("loose_blocks", blocks(F.col("length") - F.col("largest.members")))
         .withColumn("all_blocks", blocks(F.col("length")))
         .withColumn("place", F.xxhash64("node"))
@@ -207,13 +209,8 @@ def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     other = short.toDF("value", "other", "other_component")
     pairs = (short.join(other, "value").where("node < other and component != other_component")
              .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
-    longest = (
-        rows.where(F.col("length") > SHORT_LIST).groupBy("node", "component")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("length", "value")), False), 1, LONG_LISTS).alias("lists"))
-        .select("node", "component", F.explode("lists").alias("list"))
-        .select("node", "component", F.col("list.value").alias("value"), F.col("list.length").alias("length"))
-    )
-    return links.union(_confirmed(pairs, sets)).union(_long_list_links(longest, sets))
+    long = rows.where(F.col("length") > SHORT_LIST).select("value", "node", "component")
+    return links.union(_confirmed(pairs, sets)).union(_long_list_links(long, sets))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
