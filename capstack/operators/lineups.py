@@ -37,8 +37,8 @@ with a score at least its own, and "K-th largest earlier score" follows from K
 running-max windows that share one sort (the j-th largest of a prefix is the
 running max of least(score, (j-1)-th largest of the strictly earlier prefix)).
 
-Salaries must be non-negative for the cap pruning to be exact; callers report
-negative-salary pools separately (see slate readiness).
+A partial lineup may cost more than the cap where players of negative salary can
+still join it, so partial lineups are held against a cap that leaves room for them.
 """
 
 from __future__ import annotations
@@ -366,9 +366,10 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     pruned = (_prune_players(players, group, rules, k, tags)
               .persist(StorageLevel.MEMORY_AND_DISK))
     # Materialise now: a cache reports its partitioning only once built.
-    pruned.count()
+    lowest = pruned.agg(F.min("salary")).first()[0] or 0.0
+    partial_cap = cap - rules.roster_size * min(0.0, lowest)
     order = rules.merge_order()
-    combos = {rule.position: _position_combos(pruned, group, rule, k, cap, overlap_limit)
+    combos = {rule.position: _position_combos(pruned, group, rule, k, partial_cap, overlap_limit)
               for rule in order}
 
     def of(position: str) -> DataFrame:
@@ -390,12 +391,13 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     partial = _dominator_filter(partial, group + ["n"] + _tags(overlap_limit), k)
     for i, rule in enumerate(order[1:-1], start=1):
         lo, hi = reachable(i)
-        partial = _merge(partial, of(rule.position), group, cap, lo, hi, k, overlap_limit)
+        partial = _merge(partial, of(rule.position), group, partial_cap, lo, hi, k, overlap_limit)
     if len(order) > 1:
         lineups = _attach_last(partial, of(order[-1].position), group, cap,
                                rules.roster_size, k, overlap_limit)
     else:
-        lineups = partial.where(F.col("n") == rules.roster_size).drop("n", "counts")
+        lineups = (partial.where((F.col("n") == rules.roster_size) & (F.col("salary") <= cap))
+                   .drop("n", "counts"))
 
     rank = (f"row_number() OVER (PARTITION BY {_cols(group)} "
             "ORDER BY score DESC, salary, ids) AS lineup_rank")

@@ -67,6 +67,26 @@ def test_matches_brute_force_with_ties(spark):
         assert mine == [(s, sal, ids) for s, sal, ids in expected], g
 
 
+def test_negative_salaries_match_brute_force(spark):
+    """Made-up pools whose legal lineups pass the cap before a player of
+    negative salary joins; the first has one lineup, at exactly the cap."""
+    positions = ["QB", "RB", "RB", "WR", "WR", "WR", "WR", "TE", "DST"]
+    only = [(i, p, 7000.0 if i < 8 else -6000.0, float(i)) for i, p in enumerate(positions)]
+    pools = {-1: only}
+    rng = random.Random(13)
+    for g, players in random_pools(17, 8).items():
+        pools[g] = [(i, p, -s if rng.random() < 0.2 else s * 1.8, o) for i, p, s, o in players]
+    rows = [(g,) + p for g, ps in pools.items() for p in ps]
+    df = spark.createDataFrame(rows, "g long, player_id long, position string, salary double, "
+                                     "objective double")
+    got = {}
+    for r in top_lineups(df, ["g"], RosterRules.classic(), 3).orderBy("lineup_rank").collect():
+        got.setdefault(r.g, []).append((-r.total_score, round(r.total_salary, 6), list(r.player_ids)))
+    assert [salary for _, salary, _ in got[-1]] == [50000.0]
+    for g, players in pools.items():
+        assert got.get(g, []) == [(s, round(sal, 6), ids) for s, sal, ids in brute_force(players, 3)], g
+
+
 def test_laws_on_deep_pools(spark):
     """Deep pools trigger player pruning: results are legal, distinct and
     never rise in score, and excluding a player never improves the best."""
