@@ -19,7 +19,7 @@ from capstack.plans.pages import DEFAULT_CSV_BASE, contest_ids, manifest
 from capstack.session import checkpoint_dir
 from capstack.sources import sinks
 from capstack.sources.tables import read_table
-from capstack.streaming.landing import landed, run_landing
+from capstack.streaming.landing import landed, run_landing, stored
 
 
 def work_root(spark: SparkSession, name: str) -> str:
@@ -87,8 +87,8 @@ class SnapshotStore:
         current = self.current()
         # Slate ids are text: read the partition column with its stored type
         # rather than letting partition discovery turn '0110' into 110.
-        stored = self.spark.read.schema(SNAPSHOT_ROW_SCHEMA).parquet(f"{self.root}/snapshot_rows")
-        return stored.join(current.select("draft_group_id", "download_id"),
+        rows = self.spark.read.schema(SNAPSHOT_ROW_SCHEMA).parquet(f"{self.root}/snapshot_rows")
+        return rows.join(current.select("draft_group_id", "download_id"),
                            ["draft_group_id", "download_id"], "left_semi")
 
 
@@ -129,11 +129,10 @@ def stream_contest_ids(spark: SparkSession, folder: str, root: str | None = None
     def on_pages(batch: DataFrame, batch_id: int) -> None:
         ids = contest_ids(batch).where("draft_group_id IS NOT NULL")
         ids.write.mode("overwrite").parquet(f"{root}/page_ids/batch_id={batch_id}")
-        try:
-            queued = spark.read.parquet(f"{root}/download_queue").select("draft_group_id")
-            new = ids.select("draft_group_id").distinct().join(queued, "draft_group_id", "left_anti")
-        except Exception:
-            new = ids.select("draft_group_id").distinct()
+        new = ids.select("draft_group_id").distinct()
+        queued = stored(spark, f"{root}/download_queue")
+        if queued is not None:
+            new = new.join(queued, "draft_group_id", "left_anti")
         new.withColumn("queued_in_batch", F.lit(batch_id)).write.mode("append").parquet(
             f"{root}/download_queue")
 
@@ -210,9 +209,8 @@ def asof_recommendations(spark: SparkSession, folder: str, root: str | None = No
          .write.mode("overwrite").json(f"{root}/documents/batch_id={batch_id}"))
 
     run_landing(spark, _source(folder, "scenarios"), "scenarios", root, on_requests)
-    try:
-        out = spark.read.parquet(f"{root}/lineups").drop("batch_id")
-    except Exception:
+    out = stored(spark, f"{root}/lineups")
+    if out is None:
         return recommend.asof_lineups(d, d.tables.scenarios.limit(0))
     return out.select("scenario_id", "lineup_rank", "snapshot_download_id", "player_ids",
                       "total_salary", "total_points", "effective_method")

@@ -46,3 +46,13 @@ def test_snapshot_stream_restart(spark, tmp_path):
     batch = sorted(r.draft_group_id for r in
                    spark.read.parquet(f"{root}/landed/csv_downloads").select("draft_group_id").collect())
     assert batch == ["500", "600"]
+
+
+def test_snapshot_stream_reads_tables_of_several_files(spark, tmp_path):
+    folder = two_slates(tmp_path / "in")
+    parts = tmp_path / "parts"
+    for name in ("csv_downloads", "player_rows"):
+        (spark.read.parquet(f"{folder}/{name}.parquet").repartition(3)
+         .write.parquet(f"{parts}/{name}.parquet"))
+    rows = streams.stream_slate_snapshots(spark, str(parts), str(tmp_path / "work"))
+    assert rows.count() == 38
