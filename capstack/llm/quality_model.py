@@ -1,26 +1,33 @@
 """A quality classifier: perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over runs of four
-characters, trained on all trusted text. Characters fall into 48 symbols, so the
-finished table has 48^4 probabilities (21 MB) however large the corpus is, and
-every task can hold it. Counting and the joins of counts with their contexts are
-spread over the cluster by character run.
-
-A document is rejected when its perplexity is above a quantile of the trusted
-text of its own language. The quantile is taken on trusted documents that the
-model has not seen.
+The model is an interpolated modified Kneser-Ney model over words and characters,
+trained on all trusted text. Its highest order counts whole words, so it grows
+with the corpus; what it takes from them goes to a model over runs of four
+characters, which also knows words that were never seen.
+
+- Words that make up more than one in FREQUENT of the trusted text are sent to all
+  tasks. There can be no more than FREQUENT of them, whatever the corpus.
+- All other words of the documents are joined with the counts, spread by word.
+- Characters fall into 48 symbols, so the character model has 48^4 probabilities
+  (21 MB), and every task can hold it.
+
+A document is rejected when its perplexity per character is above a quantile of
+the trusted text of its own language. The quantile is taken on trusted documents
+that the model has not seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstack.llm.shingles import hashed_runs
 from capstack.session import cut_lineage
 
 ORDER = 4
@@ -32,6 +39,8 @@ QUANTILE = 0.995
 #: A language with fewer held-out trusted documents uses the threshold of all.
 LEAST_DOCUMENTS = 50
 TEXTS_PER_COUNT = 500
+#: Words at least this frequent, one in so many, are looked up without a join.
+FREQUENT = 1_000_000
 
 
 def _symbol(character: str) -> int:
@@ -55,7 +64,7 @@ _FIRST_SYMBOLS = np.array([_symbol(chr(c)) for c in range(0x3000)], np.int32)
 
 def character_runs(text: str | None) -> np.ndarray:
     """For every character of a text the number of the run of four that ends there."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
+    points = _points(text)
     known = points < len(_FIRST_SYMBOLS)
     symbols = np.where(known, _FIRST_SYMBOLS[np.where(known, points, 0)], 31 + points % 12).astype(np.int32)
     symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), symbols])
@@ -102,7 +111,7 @@ def _order_terms(counts: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return shares.toPandas(), contexts.select("context", "left").toPandas()
 
 
-def fit(docs: DataFrame) -> np.ndarray:
+def fit_characters(docs: DataFrame) -> np.ndarray:
     """The natural logarithm of each run's probability given its first characters.
 
     Without any text all characters are equally likely."""
@@ -123,16 +132,101 @@ def fit(docs: DataFrame) -> np.ndarray:
     return np.log(probability)
 
 
-def perplexity_of(model: np.ndarray, spark) -> Callable[[str], Column]:
-    """A column function: the perplexity of each text; 1 for a text without characters."""
-    shared = spark.sparkContext.broadcast(model)
+def _points(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of every word of a text."""
+    points = _points(text)
+    space = np.concatenate([[True], (points == 32) | (points >= 9) & (points <= 13), [True]])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return hashed_runs(points, edges[::2], edges[1::2]).view(np.int64), edges[::2], edges[1::2]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, count) over all texts, where word is a hash."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_PER_COUNT):
+                found = [_words(t)[0] for t in batch["text"].iloc[start:start + TEXTS_PER_COUNT]]
+                word, times = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"word": word, "count": times})
+
+    parts = docs.select("text").mapInPandas(count, "word long, count long")
+    return parts.groupBy("word").agg(F.sum("count").alias("count"))
+
 
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        logs = shared.value
-        return pd.Series([float(np.exp(-logs[character_runs(t)].mean())) if t else 1.0 for t in texts], dtype=float)
+class Model(NamedTuple):
+    """characters: logarithms by run. words: (word, share), the discounted share of
+    every trusted word. frequent and frequent_shares: the most frequent of them,
+    sorted. rest: the logarithm of what the discounts leave to the characters."""
+    characters: np.ndarray
+    words: DataFrame
+    frequent: np.ndarray
+    frequent_shares: np.ndarray
+    rest: float
 
-    return perplexity
+
+def fit(docs: DataFrame) -> Model:
+    """The model of all texts of docs; without any, all characters are equally likely."""
+    counts = cut_lineage(word_counts(docs))
+    amounts = _discounts(counts)
+    taken = F.element_at(F.array(*map(F.lit, amounts)), F.least("count", F.lit(3)).cast("int"))
+    total, left = counts.agg(F.sum("count"), F.sum(taken)).first()
+    words = counts.select("word", ((F.col("count") - taken) / (total or 1)).alias("share"), "count")
+    frequent = words.where(F.col("count") > (total or 0) / FREQUENT).select("word", "share").toPandas().sort_values("word")
+    return Model(fit_characters(docs), words.select("word", "share"), frequent["word"].to_numpy(np.int64),
+                 frequent["share"].to_numpy(float), float(np.log(left / total)) if total else 0.0)
+
+
+def document_key() -> Column:
+    """Rows with equal id and text share a key; their perplexity is the same."""
+    return F.xxhash64("doc_id", "text")
+
+
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
+    """(key, perplexity) of every different document; 1 for a text without characters."""
+    shared = docs.sparkSession.sparkContext.broadcast((*model[:1], *model[2:]))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row for each document with all that is known in the task, under its
+        own key as word, and one for each word whose count must be looked up."""
+        characters, frequent, shares, rest = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_PER_COUNT):
+                rows = []
+                for key, text in zip(batch["key"].iloc[start:start + TEXTS_PER_COUNT],
+                                     batch["text"].iloc[start:start + TEXTS_PER_COUNT]):
+                    sums = np.concatenate([[0.0], np.cumsum(characters[character_runs(text)], dtype=float)])
+                    word, first, end = _words(text)
+                    # A word ends with the white space behind it.
+                    spelled = sums[np.minimum(end + 1, len(sums) - 1)] - sums[first] + rest
+                    at = np.searchsorted(frequent, word)
+                    known = np.append(frequent, 0)[at] == word if len(frequent) else np.zeros(len(word), bool)
+                    known &= at < len(frequent)
+                    gained = np.logaddexp(np.log(shares[at[known]]), spelled[known]) - spelled[known]
+                    rows.append((np.append(word[~known], key), np.append(
+                        spelled[~known], sums[-1] + rest * len(word) + gained.sum()), len(sums) - 1, key))
+                sizes = [len(word) for word, *_ in rows]
+                size = np.zeros(sum(sizes), np.int64)
+                size[np.cumsum(sizes) - 1] = [n for *_, n, _ in rows]
+                yield pd.DataFrame({
+                    "key": np.repeat([key for *_, key in rows], sizes), "word": np.concatenate([r[0] for r in rows]),
+                    "logarithm": np.concatenate([r[1] for r in rows]), "n_chars": size,
+                    "whole": np.isin(np.arange(len(size)), np.cumsum(sizes) - 1)})
+
+    parts = docs.select(document_key().alias("key"), "text").mapInPandas(
+        score, "key long, word long, logarithm double, n_chars long, whole boolean")
+    spelled = F.col("logarithm")
+    gained = F.coalesce(F.log(F.col("share") + F.exp(spelled)) - spelled, F.lit(0.0))
+    return (
+        parts.join(model.words, "word", "left")
+        .groupBy("key").agg(F.sum(F.when(F.col("whole"), spelled).otherwise(gained)).alias("logarithm"),
+                            F.sum("n_chars").alias("n_chars"))
+        .select("key", F.when(F.col("n_chars") > 0, F.exp(-F.col("logarithm") / F.col("n_chars")))
+                .otherwise(1.0).alias("perplexity"))
+    )
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -145,10 +239,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = (labels.where("quality = 1").select("doc_id").distinct()
                .withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(1000)) < 1000 * HELD_OUT))
     model = fit(docs.select("doc_id", "text").join(trusted.where("not held_out"), "doc_id", "left_semi"))
-    perplexity = perplexity_of(model, docs.sparkSession)
+    scores = cut_lineage(perplexities(docs, model)).withColumnRenamed("key", "_key")
+    judged = docs.drop("perplexity").withColumn("_document", document_key()).join(
+        scores, F.col("_document") == F.col("_key")).drop("_document", "_key")
     # One row for each language and one for all of them.
     limits = (
-        docs.select("doc_id", F.col("lang"), perplexity("text").alias("perplexity"))
+        judged.select("doc_id", "lang", "perplexity")
         .join(trusted.where("held_out"), "doc_id", "left_semi")
         .rollup("lang").agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("limit"),
                             F.count("*").alias("documents"), F.grouping("lang").alias("overall"))
@@ -157,5 +253,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     overall = next((r["limit"] for r in limits if r["overall"] and r["limit"] is not None), float("inf"))
     limit = reduce(lambda rest, r: F.when(F.col("lang") == r["lang"], r["limit"]).otherwise(rest),
                    [r for r in limits if not r["overall"] and r["lang"] is not None], F.lit(float(overall)))
-    return (docs.withColumn("perplexity", perplexity("text")).withColumn("perplexity_limit", limit)
+    return (judged.withColumn("perplexity_limit", limit)
             .withColumn("good_quality", F.col("perplexity") <= F.greatest("perplexity_limit", F.lit(1.0))))

@@ -51,15 +51,20 @@ def _chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
         yield chunk
 
 
+def hashed_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run values[start:end], wherever the run lies."""
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * _powers(_BASE, len(values)), out=prefix[1:])
+    return mix((prefix[ends] - prefix[starts]) * _powers(_INVERSE, len(values) + 1)[starts])
+
+
 def _word_hashes(chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and each text's first word as a position there."""
     data = np.frombuffer(b" " + b" ".join(chunk) + b" ", np.uint8)
     space = _IS_SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _powers(_BASE, len(data)), out=prefix[1:])
-    words = mix((prefix[ends] - prefix[starts]) * _powers(_INVERSE, len(data))[starts])
+    words = hashed_runs(data, starts, ends)
     offsets = np.cumsum([1] + [len(x) + 1 for x in chunk])
     return words, np.searchsorted(starts, offsets)
 
