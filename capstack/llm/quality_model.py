@@ -41,6 +41,8 @@ LEAST_DOCUMENTS = 50
 TEXTS_PER_COUNT = 500
 #: Words at least this frequent, one in so many, are looked up without a join.
 FREQUENT = 1_000_000
+#: So many ids of trusted documents (about 40 MB) are sent to all tasks; more are joined.
+SENT_TO_ALL = 2_000_000
 
 
 def _symbol(character: str) -> int:
@@ -72,19 +74,34 @@ def character_runs(text: str | None) -> np.ndarray:
                   symbols[:len(symbols) - ORDER + 1])
 
 
-def run_counts(docs: DataFrame) -> DataFrame:
-    """(run, count) over all texts; each task adds up its own runs first."""
+def _points(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of every word of a text."""
+    points = _points(text)
+    space = np.concatenate([[True], (points == 32) | (points >= 9) & (points <= 13), [True]])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return hashed_runs(points, edges[::2], edges[1::2]).view(np.int64), edges[::2], edges[1::2]
+
+
+def trusted_counts(docs: DataFrame) -> DataFrame:
+    """(is_word, item, count) of all word hashes and all character runs in one
+    pass over the texts; each task adds up its own first."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SYMBOLS ** ORDER, np.int64)
         for batch in batches:
             for start in range(0, len(batch), TEXTS_PER_COUNT):
-                runs = [character_runs(t) for t in batch["text"].iloc[start:start + TEXTS_PER_COUNT]]
-                total += np.bincount(np.concatenate(runs), minlength=len(total))
+                texts = batch["text"].iloc[start:start + TEXTS_PER_COUNT]
+                total += np.bincount(np.concatenate([character_runs(t) for t in texts]), minlength=len(total))
+                word, times = np.unique(np.concatenate([_words(t)[0] for t in texts]), return_counts=True)
+                yield pd.DataFrame({"is_word": True, "item": word, "count": times})
         run = np.flatnonzero(total)
-        yield pd.DataFrame({"run": run, "count": total[run]})
+        yield pd.DataFrame({"is_word": False, "item": run, "count": total[run]})
 
-    parts = docs.select("text").mapInPandas(count, "run long, count long")
-    return parts.groupBy("run").agg(F.sum("count").alias("count"))
+    parts = docs.select("text").mapInPandas(count, "is_word boolean, item long, count long")
+    return parts.groupBy("is_word", "item").agg(F.sum("count").alias("count"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -111,11 +128,10 @@ def _order_terms(counts: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return shares.toPandas(), contexts.select("context", "left").toPandas()
 
 
-def fit_characters(docs: DataFrame) -> np.ndarray:
+def fit_characters(counts: DataFrame) -> np.ndarray:
     """The natural logarithm of each run's probability given its first characters.
 
     Without any text all characters are equally likely."""
-    counts = cut_lineage(run_counts(docs))
     terms = []
     for order in range(ORDER, 0, -1):
         terms.append(_order_terms(counts))
@@ -132,31 +148,6 @@ def fit_characters(docs: DataFrame) -> np.ndarray:
     return np.log(probability)
 
 
-def _points(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
-
-
-def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, start and end of every word of a text."""
-    points = _points(text)
-    space = np.concatenate([[True], (points == 32) | (points >= 9) & (points <= 13), [True]])
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    return hashed_runs(points, edges[::2], edges[1::2]).view(np.int64), edges[::2], edges[1::2]
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, count) over all texts, where word is a hash."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_PER_COUNT):
-                found = [_words(t)[0] for t in batch["text"].iloc[start:start + TEXTS_PER_COUNT]]
-                word, times = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"word": word, "count": times})
-
-    parts = docs.select("text").mapInPandas(count, "word long, count long")
-    return parts.groupBy("word").agg(F.sum("count").alias("count"))
-
-
 class Model(NamedTuple):
     """characters: logarithms by run. words: (word, share), the discounted share of
     every trusted word. frequent and frequent_shares: the most frequent of them,
@@ -170,13 +161,15 @@ class Model(NamedTuple):
 
 def fit(docs: DataFrame) -> Model:
     """The model of all texts of docs; without any, all characters are equally likely."""
-    counts = cut_lineage(word_counts(docs))
+    both = cut_lineage(trusted_counts(docs))
+    counts = both.where("is_word").select(F.col("item").alias("word"), "count")
+    runs = both.where("not is_word").select(F.col("item").alias("run"), "count")
     amounts = _discounts(counts)
     taken = F.element_at(F.array(*map(F.lit, amounts)), F.least("count", F.lit(3)).cast("int"))
     total, left = counts.agg(F.sum("count"), F.sum(taken)).first()
     words = counts.select("word", ((F.col("count") - taken) / (total or 1)).alias("share"), "count")
     frequent = words.where(F.col("count") > (total or 0) / FREQUENT).select("word", "share").toPandas().sort_values("word")
-    return Model(fit_characters(docs), words.select("word", "share"), frequent["word"].to_numpy(np.int64),
+    return Model(fit_characters(runs), words.select("word", "share"), frequent["word"].to_numpy(np.int64),
                  frequent["share"].to_numpy(float), float(np.log(left / total)) if total else 0.0)
 
 
@@ -238,7 +231,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     trusted = (labels.where("quality = 1").select("doc_id").distinct()
                .withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(1000)) < 1000 * HELD_OUT))
-    model = fit(docs.select("doc_id", "text").join(trusted.where("not held_out"), "doc_id", "left_semi"))
+    taught = trusted.where("not held_out")
+    if taught.count() <= SENT_TO_ALL:
+        taught = F.broadcast(taught)
+    model = fit(docs.select("doc_id", "text").join(taught, "doc_id", "left_semi"))
     scores = cut_lineage(perplexities(docs, model)).withColumnRenamed("key", "_key")
     judged = docs.drop("perplexity").withColumn("_document", document_key()).join(
         scores, F.col("_document") == F.col("_key")).drop("_document", "_key")
