@@ -1,13 +1,16 @@
 """A quality classifier: perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over words and characters,
-trained on all trusted text. Its highest order counts whole words, so it grows
-with the corpus; what it takes from them goes to a model over runs of four
-characters, which also knows words that were never seen.
-
-- Words that make up more than one in FREQUENT of the trusted text are sent to all
-  tasks. There can be no more than FREQUENT of them, whatever the corpus.
-- All other words of the documents are joined with the counts, spread by word.
+The model is an interpolated modified Kneser-Ney model, trained on all trusted text.
+It scores every word given the two words before it, and falls back from runs of three
+words to pairs, to single words and to a model over runs of four characters, which
+also knows words that were never seen.
+
+The logarithm of a text's probability is a sum of weights, one for each run of one to
+three words that the model knows. So texts and model meet in one join by run.
+
+- Runs that make up more than one in FREQUENT of the trusted text are sent to all
+  tasks. There can be no more than FREQUENT of each length, whatever the corpus.
+- All other runs of the documents are joined with the weights, spread by run.
 - Characters fall into 48 symbols, so the character model has 48^4 probabilities
   (21 MB), and every task can hold it.
 
@@ -27,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capstack.llm.shingles import hashed_runs
+from capstack.llm.shingles import hashed_runs, mix
 from capstack.session import cut_lineage
 
 ORDER = 4
@@ -39,10 +42,13 @@ QUANTILE = 0.995
 #: A language with fewer held-out trusted documents uses the threshold of all.
 LEAST_DOCUMENTS = 50
 TEXTS_PER_COUNT = 500
-#: Words at least this frequent, one in so many, are looked up without a join.
+#: Runs of words at least this frequent, one in so many, are looked up without a join.
 FREQUENT = 1_000_000
 #: So many ids of trusted documents (about 40 MB) are sent to all tasks; more are joined.
 SENT_TO_ALL = 2_000_000
+#: Stand for the start and the end of a text among its words.
+START, END = np.uint64(1), np.uint64(2)
+_FIRST, _PAIR = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
 
 
 def _symbol(character: str) -> int:
@@ -65,43 +71,78 @@ _FIRST_SYMBOLS = np.array([_symbol(chr(c)) for c in range(0x3000)], np.int32)
 
 
 def character_runs(text: str | None) -> np.ndarray:
-    """For every character of a text the number of the run of four that ends there."""
-    points = _points(text)
+    """For every character of a text the number of the run of four that ends there.
+
+    A run does not reach back over white space, so a word is always spelled alike.
+    Two spaces are added, one that closes the last word and one for the text's end."""
+    if not text:
+        return np.zeros(0, np.int32)
+    points = _points(text + "  ")
     known = points < len(_FIRST_SYMBOLS)
     symbols = np.where(known, _FIRST_SYMBOLS[np.where(known, points, 0)], 31 + points % 12).astype(np.int32)
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), symbols])
-    return reduce(lambda run, i: run * SYMBOLS + symbols[i:len(symbols) - ORDER + 1 + i], range(1, ORDER),
-                  symbols[:len(symbols) - ORDER + 1])
+    runs, in_word, letters = symbols.copy(), np.ones(len(points), bool), ~_is_space(points)
+    for back in range(1, ORDER):
+        in_word[back:] &= letters[:-back]
+        runs[back:] += np.where(in_word[back:], symbols[:-back], 0) * SYMBOLS ** back
+    return runs
 
 
 def _points(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
 
 
+def _is_space(points: np.ndarray) -> np.ndarray:
+    return (points == 32) | (points >= 9) & (points <= 13)
+
+
 def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash, start and end of every word of a text."""
     points = _points(text)
-    space = np.concatenate([[True], (points == 32) | (points >= 9) & (points <= 13), [True]])
+    space = np.concatenate([[True], _is_space(points), [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
-    return hashed_runs(points, edges[::2], edges[1::2]).view(np.int64), edges[::2], edges[1::2]
+    return hashed_runs(points, edges[::2], edges[1::2]), edges[::2], edges[1::2]
+
+
+def _word_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a text with its start and end, and the hashes of all runs of two and three."""
+    words = np.concatenate([[START, START], words, [END]]).astype(np.uint64)
+    pairs = mix(words[:-1] * _FIRST + words[1:])
+    return words, pairs, mix(pairs[:-1] * _PAIR + words[2:])
+
+
+def _spelled(text: str | None, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Every word with the logarithm of its characters and the space behind it, and that of the text."""
+    words, first, end = _words(text)
+    sums = np.concatenate([[0.0], np.cumsum(characters[character_runs(text)], dtype=float)])
+    return words, sums[end + 1] - sums[first] if len(words) else np.zeros(0), sums[-1]
 
 
 def trusted_counts(docs: DataFrame) -> DataFrame:
-    """(is_word, item, count) of all word hashes and all character runs in one
-    pass over the texts; each task adds up its own first."""
+    """(of_words, run, context, lower, middle, last, times) of all runs of three words
+    and all runs of characters in one pass over the texts; each task adds up its own first.
+
+    Of three words context is the hash of the first two and lower that of the last two."""
+    names = ["run", "context", "lower", "middle", "last"]
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SYMBOLS ** ORDER, np.int64)
         for batch in batches:
             for start in range(0, len(batch), TEXTS_PER_COUNT):
-                texts = batch["text"].iloc[start:start + TEXTS_PER_COUNT]
+                texts = [t for t in batch["text"].iloc[start:start + TEXTS_PER_COUNT] if t]
+                if not texts:
+                    continue
                 total += np.bincount(np.concatenate([character_runs(t) for t in texts]), minlength=len(total))
-                word, times = np.unique(np.concatenate([_words(t)[0] for t in texts]), return_counts=True)
-                yield pd.DataFrame({"is_word": True, "item": word, "count": times})
+                runs = [_word_runs(_words(t)[0]) for t in texts]
+                columns = [np.concatenate(c).view(np.int64) for c in zip(
+                    *((triples, pairs[:-1], pairs[1:], words[1:-1], words[2:]) for words, pairs, triples in runs))]
+                _, at, times = np.unique(columns[0], return_index=True, return_counts=True)
+                yield pd.DataFrame({"of_words": True} | {n: c[at] for n, c in zip(names, columns)} | {"times": times})
         run = np.flatnonzero(total)
-        yield pd.DataFrame({"is_word": False, "item": run, "count": total[run]})
+        yield pd.DataFrame({"of_words": False, "run": run} | dict.fromkeys(names[1:], 0) | {"times": total[run]})
 
-    parts = docs.select("text").mapInPandas(count, "is_word boolean, item long, count long")
-    return parts.groupBy("is_word", "item").agg(F.sum("count").alias("count"))
+    parts = docs.select("text").mapInPandas(
+        count, "of_words boolean, run long, context long, lower long, middle long, last long, times long")
+    return parts.groupBy("of_words", "run").agg(*(F.max(n).alias(n) for n in names[1:]), F.sum("times").alias("times"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -114,12 +155,16 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(amount, 0.05), k - 0.05) for k, amount in enumerate(amounts, 1)]
 
 
+def _taken(counts: DataFrame) -> Column:
+    amounts = _discounts(counts)
+    return reduce(lambda rest, k: F.when(F.col("count") == k, amounts[k - 1]).otherwise(rest),
+                  (2, 1), F.lit(amounts[2]))
+
+
 def _order_terms(counts: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Of one order: each run's discounted share of its context, and the weight
     that each context leaves to the next lower order."""
-    amounts = _discounts(counts)
-    taken = reduce(lambda rest, k: F.when(F.col("count") == k, amounts[k - 1]).otherwise(rest),
-                   (2, 1), F.lit(amounts[2]))
+    taken = _taken(counts)
     counts = counts.select("run", "count", taken.alias("taken"), F.expr(f"run div {SYMBOLS}").alias("context"))
     contexts = counts.groupBy("context").agg(
         F.sum("count").alias("total"), (F.sum("taken") / F.sum("count")).alias("left"))
@@ -149,28 +194,77 @@ def fit_characters(counts: DataFrame) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """characters: logarithms by run. words: (word, share), the discounted share of
-    every trusted word. frequent and frequent_shares: the most frequent of them,
+    """characters: logarithms by run. weights: (run, weight) of every known run of
+    one to three words. frequent and frequent_weights: the most frequent of them,
     sorted. rest: the logarithm of what the discounts leave to the characters."""
     characters: np.ndarray
-    words: DataFrame
+    weights: DataFrame
     frequent: np.ndarray
-    frequent_shares: np.ndarray
+    frequent_weights: np.ndarray
     rest: float
 
 
+def _spellings(docs: DataFrame, characters: np.ndarray) -> DataFrame:
+    """(run, logarithm) of every different word, and of the end of a text, by its characters."""
+    shared = docs.sparkSession.sparkContext.broadcast(characters)
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_PER_COUNT):
+                found = [_spelled(t, shared.value)[:2] for t in batch["text"].iloc[start:start + TEXTS_PER_COUNT]]
+                words, at = np.unique(np.concatenate([[END], *(w for w, _ in found)]).astype(np.uint64), return_index=True)
+                logarithms = np.concatenate([shared.value[:1], *(x for _, x in found)])
+                yield pd.DataFrame({"run": words.view(np.int64), "logarithm": logarithms[at]})
+
+    # Sums of different texts round differently, so the least is taken.
+    return docs.select("text").mapInPandas(spell, "run long, logarithm double").groupBy("run").agg(
+        F.min("logarithm").alias("logarithm"))
+
+
+def _weigh(counts: DataFrame, contexts: DataFrame, taken: Column, lower: DataFrame) -> DataFrame:
+    """(run, logarithm, weight, times): the probability of each run's last word, and
+    what it gains over the next shorter run."""
+    rest = F.log("left") + F.col("lower_logarithm")
+    return (
+        counts.withColumn("kept", F.col("count") - taken).join(contexts.drop("times"), "context")
+        .join(lower.select(F.col("run").alias("lower"), F.col("logarithm").alias("lower_logarithm")), "lower")
+        .withColumn("rest", rest).withColumn("logarithm", F.log(F.col("kept") / F.col("total") + F.exp("rest")))
+        .select("run", "logarithm", (F.col("logarithm") - F.col("rest")).alias("weight"), "times"))
+
+
 def fit(docs: DataFrame) -> Model:
     """The model of all texts of docs; without any, all characters are equally likely."""
     both = cut_lineage(trusted_counts(docs))
-    counts = both.where("is_word").select(F.col("item").alias("word"), "count")
-    runs = both.where("not is_word").select(F.col("item").alias("run"), "count")
-    amounts = _discounts(counts)
-    taken = F.element_at(F.array(*map(F.lit, amounts)), F.least("count", F.lit(3)).cast("int"))
-    total, left = counts.agg(F.sum("count"), F.sum(taken)).first()
-    words = counts.select("word", ((F.col("count") - taken) / (total or 1)).alias("share"), "count")
-    frequent = words.where(F.col("count") > (total or 0) / FREQUENT).select("word", "share").toPandas().sort_values("word")
-    return Model(fit_characters(runs), words.select("word", "share"), frequent["word"].to_numpy(np.int64),
-                 frequent["share"].to_numpy(float), float(np.log(left / total)) if total else 0.0)
+    characters = fit_characters(both.where("not of_words").select("run", F.col("times").alias("count")))
+    triples = both.where("of_words").withColumn("count", F.col("times"))
+    # A shorter run counts after how many different words it occurs.
+    pairs = cut_lineage(triples.groupBy(F.col("lower").alias("run")).agg(
+        F.max("middle").alias("context"), F.max("last").alias("lower"), F.count("*").alias("count"),
+        F.sum("times").alias("times")))
+    words = cut_lineage(pairs.groupBy(F.col("lower").alias("run")).agg(
+        F.count("*").alias("count"), F.sum("times").alias("times"))
+        .withColumns({"context": F.lit(0), "lower": F.col("run")}))
+    lower, weights, rest, total = _spellings(docs, characters), [], 0.0, 0
+    for counts in (words, pairs, triples):
+        taken = _taken(counts)
+        contexts = counts.groupBy("context").agg(
+            F.sum("count").alias("total"), (F.sum(taken) / F.sum("count")).alias("left"), F.sum("times").alias("times"))
+        if counts is words:
+            whole = contexts.first()
+            rest, total = (float(np.log(whole["left"])), whole["times"]) if whole else (0.0, 0)
+            contexts = F.broadcast(contexts)
+        else:
+            weights.append(contexts.select(F.col("context").alias("run"), F.log("left").alias("weight"), "times"))
+        lower = _weigh(counts, contexts, taken, lower)
+        if counts is not triples:
+            lower = cut_lineage(lower)
+        weights.append(lower.select("run", "weight", "times"))
+    known = cut_lineage(reduce(DataFrame.unionByName, weights).groupBy("run").agg(
+        F.sum("weight").alias("weight"), F.max("times").alias("times")))
+    frequent = known.where(F.col("times") > total / FREQUENT).select("run", "weight").toArrow()
+    runs, values = (frequent[name].to_numpy() for name in ("run", "weight"))
+    order = np.argsort(runs)
+    return Model(characters, known.select("run", "weight"), runs[order], values[order], rest)
 
 
 def document_key() -> Column:
@@ -184,42 +278,36 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One row for each document with all that is known in the task, under its
-        own key as word, and one for each word whose count must be looked up."""
-        characters, frequent, shares, rest = shared.value
+        own key as run, and one for each different run whose weight must be looked up.
+        Amounts are shares of a character."""
+        characters, frequent, weights, rest = shared.value
         for batch in batches:
             for start in range(0, len(batch), TEXTS_PER_COUNT):
                 rows = []
                 for key, text in zip(batch["key"].iloc[start:start + TEXTS_PER_COUNT],
                                      batch["text"].iloc[start:start + TEXTS_PER_COUNT]):
-                    sums = np.concatenate([[0.0], np.cumsum(characters[character_runs(text)], dtype=float)])
-                    word, first, end = _words(text)
-                    # A word ends with the white space behind it.
-                    spelled = sums[np.minimum(end + 1, len(sums) - 1)] - sums[first] + rest
-                    at = np.searchsorted(frequent, word)
-                    known = np.append(frequent, 0)[at] == word if len(frequent) else np.zeros(len(word), bool)
+                    if not text:
+                        rows.append((np.array([key]), np.zeros(1), key))
+                        continue
+                    words, _, spelled = _spelled(text, characters)
+                    every, pairs, triples = _word_runs(words)
+                    runs, times = np.unique(np.concatenate([every[1:], pairs, triples]).view(np.int64), return_counts=True)
+                    at = np.searchsorted(frequent, runs)
+                    known = np.append(frequent, 0)[at] == runs
                     known &= at < len(frequent)
-                    gained = np.logaddexp(np.log(shares[at[known]]), spelled[known]) - spelled[known]
-                    rows.append((np.append(word[~known], key), np.append(
-                        spelled[~known], sums[-1] + rest * len(word) + gained.sum()), len(sums) - 1, key))
-                sizes = [len(word) for word, *_ in rows]
-                size = np.zeros(sum(sizes), np.int64)
-                size[np.cumsum(sizes) - 1] = [n for *_, n, _ in rows]
+                    total = spelled + rest * (len(words) + 1) + (weights[at[known]] * times[known]).sum()
+                    rows.append((np.append(runs[~known], key), np.append(times[~known], total) / len(text), key))
+                sizes = [len(runs) for runs, *_ in rows]
                 yield pd.DataFrame({
-                    "key": np.repeat([key for *_, key in rows], sizes), "word": np.concatenate([r[0] for r in rows]),
-                    "logarithm": np.concatenate([r[1] for r in rows]), "n_chars": size,
-                    "whole": np.isin(np.arange(len(size)), np.cumsum(sizes) - 1)})
+                    "key": np.repeat([key for *_, key in rows], sizes), "run": np.concatenate([r[0] for r in rows]),
+                    "amount": np.concatenate([r[1] for r in rows]),
+                    "whole": np.isin(np.arange(sum(sizes)), np.cumsum(sizes) - 1)})
 
     parts = docs.select(document_key().alias("key"), "text").mapInPandas(
-        score, "key long, word long, logarithm double, n_chars long, whole boolean")
-    spelled = F.col("logarithm")
-    gained = F.coalesce(F.log(F.col("share") + F.exp(spelled)) - spelled, F.lit(0.0))
-    return (
-        parts.join(model.words, "word", "left")
-        .groupBy("key").agg(F.sum(F.when(F.col("whole"), spelled).otherwise(gained)).alias("logarithm"),
-                            F.sum("n_chars").alias("n_chars"))
-        .select("key", F.when(F.col("n_chars") > 0, F.exp(-F.col("logarithm") / F.col("n_chars")))
-                .otherwise(1.0).alias("perplexity"))
-    )
+        score, "key long, run long, amount double, whole boolean")
+    logarithm = F.when(F.col("whole"), F.col("amount")).otherwise(F.col("amount") * F.coalesce("weight", F.lit(0.0)))
+    return (parts.join(model.weights, "run", "left").groupBy("key")
+            .agg(F.exp(-F.sum(logarithm) / F.count_if("whole")).alias("perplexity")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
