@@ -49,10 +49,15 @@ _TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt",
 _CLOSED_BY_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 _CHROME_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 _CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|"
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|modal|"
     r"nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widgets?)(?:$|[\s_-])", re.IGNORECASE)
+_HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
+_COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?:$|[\s_-])", re.IGNORECASE)
+#: Names like "has-sidebar" tell what stands beside or within an element, not what it is.
+_LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s)|[_-])(?:has|no|with|without)[_-][\w-]+", re.IGNORECASE)
 _MAIN = {"article", "main"}
+_WHOLE_PAGE = {"html", "body"}
 
 
 def text_blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -90,7 +95,23 @@ def text_blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 
 def _is_chrome(element: str, within_main: bool) -> bool:
     tag, _, names = element.partition(".")
-    return tag in _CHROME_TAGS or tag == "header" and not within_main or bool(_CHROME_NAMES.search(names))
+    if tag in _WHOLE_PAGE:
+        return False
+    names = _LAYOUT_NAMES.sub("", names)
+    # An article's own header holds its headline.
+    header = not within_main and (tag == "header" or _HEADER_NAMES.search(names))
+    return tag in _CHROME_TAGS or bool(header or _CHROME_NAMES.search(names))
+
+
+def _article(path: tuple[str, ...]) -> int | None:
+    """The place of the outermost article in a path; comments are none."""
+    for i, element in enumerate(path):
+        tag, _, names = element.partition(".")
+        if tag not in _WHOLE_PAGE and _COMMENT_NAMES.search(_LAYOUT_NAMES.sub("", names)):
+            return None
+        if tag in _MAIN:
+            return i
+    return None
 
 
 def _number(*parts: str) -> int:
@@ -153,11 +174,17 @@ def unimportant_elements(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, removed: set[int]) -> str:
     """The blocks of a page that stay when the removed elements are cut out."""
     blocks = list(text_blocks(html))
-    has_main = any(element.partition(".")[0] in _MAIN for path, _ in blocks for element in path)
+    articles: Counter = Counter()
+    for path, text in blocks:
+        if (root := _article(path)) is not None:
+            articles[path[:root + 1]] += len(text)
+    # What encloses the longest article is not judged by its names.
+    longest = max(articles, key=articles.get, default=())
     kept = []
     for path, text in blocks:
-        root = next((i for i, element in enumerate(path) if element.partition(".")[0] in _MAIN), None)
-        if has_main and root is None or any(_is_chrome(e, root is not None and i > root) for i, e in enumerate(path)):
+        root = _article(path)
+        if articles and root is None or any(
+                _is_chrome(e, root is not None and i > root) for i, e in enumerate(path) if path[:i + 1] != longest[:i + 1]):
             continue
         # The article itself and its unnamed text elements stay even where all pages are copies.
         safe = 0 if root is None else root + 1
