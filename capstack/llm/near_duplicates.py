@@ -97,7 +97,7 @@ def _rare_values(nodes: DataFrame) -> DataFrame:
 def _full_sets(docs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """(node, shingles) of the nodes that occur in a list, read from one text each."""
     wanted = cut_lineage(
-        nodes.join(rows.select("node").distinct(), "node", "left_semi").select("doc_id").distinct())
+        nodes.join(rows.select("node").distinct(), "node", "left_semi").select(F.col("doc_id").alias("wanted")).distinct())
     if wanted.count() <= SENT_TO_ALL:
         wanted = F.broadcast(wanted)
 
@@ -107,7 +107,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": np.array([_node(s) for s in sets], np.int64),
                                 "shingles": [s.tobytes() for s in sets]})
 
-    found = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(
+    # Texts without an id are found too.
+    found = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").mapInPandas(
         read, "node long, shingles binary")
     return cut_lineage(found.dropDuplicates(["node"]))
 

@@ -48,6 +48,13 @@ def test_near_duplicates_keep_one_of_repeated_rows(documents):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_texts_without_ids(documents):
+    words = [f"w{i}" for i in range(60)]
+    docs = documents([(1, " ".join(words)), (None, " ".join([*words, "end"])), (None, "something else")])
+    groups = {r["n_shingles"]: (r["component_id"], r["kept"]) for r in near_duplicate_groups(docs).collect()}
+    assert groups == {56: (1, True), 57: (1, False), 1: (None, True)}
+
+
 def test_exact_duplicates_keep_the_longest_then_the_lowest_id(documents):
     docs = documents([(5, "a b"), (2, "a  b"), (1, "ab"), (9, "a  b"), (3, None), (4, ""), (7, "A b"), (7, "A b")])
     groups = {(r["doc_id"], r["keep_id"], r["group_size"]) for r in exact_duplicate_groups(docs).collect()}
