@@ -19,6 +19,8 @@ from capstack.llm import (
     packing,
     quality_model,
     quality_rules,
+    ranked_search,
+    token_counts,
     toxicity,
 )
 
@@ -87,3 +89,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def license_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a document that reads like a licence notice."""
     return licenses.license_notices(table(spark, folder, "documents"))
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether it exceeds a context of 512."""
+    counted = token_counts.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path())
+    return counted.drop("text")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item, to find where it leaked from."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
