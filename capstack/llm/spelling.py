@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstack.session import cut_lineage
+from capstack.sources import sinks
 
 SHORTEST = 7
 LONGEST = 40
@@ -78,32 +79,50 @@ def _may_follow(letter: Column) -> Column:
     return F.col("follow").bitwiseAND(_bit(letter)) != 0
 
 
+def _keyed(table: DataFrame, *names: str) -> DataFrame:
+    """table with a number for the named columns, which sorts faster than texts do."""
+    return table.withColumn("key", F.xxhash64(*names))
+
+
 def _edited(places: DataFrame, edges: DataFrame) -> DataFrame:
     """(trie, node, word, left): the states right after an edit, with left letters to match.
 
-    Of two words of equal length only the one with the smaller letter looks for the other."""
-    before = F.substring(F.col("word"), F.lit(1), F.col("place"))
+    Of two words of equal length only the one with the smaller letter looks for the other.
+    Of equal letters in a row only the last one in the word is left out."""
+    before, own, after = F.substring(F.col("word"), F.lit(1), F.col("place")), _letter("word", F.col("place")), _letter(
+        "word", F.col("place") + 1)
+    left = (F.abs("trie") - 1 - F.col("place")).alias("left")
     replaced = (
-        places.withColumn("node", before).join(edges.drop("left"), ["trie", "node"])
-        .where((F.col("letter") > _letter("word", F.col("place"))) & _may_follow(_letter("word", F.col("place") + 1)))
-        .select("trie", F.concat("node", "letter").alias("node"), "word", (F.abs("trie") - 1 - F.col("place")).alias("left")))
-    left_out = places.select((F.col("trie") - F.signum("trie")).cast("int").alias("trie"), before.alias("node"), "word",
-                             (F.abs("trie") - 1 - F.col("place")).alias("left"))
+        _keyed(places.withColumn("node", before), "trie", "node")
+        .join(_keyed(edges.drop("left"), "trie", "node"), ["key", "trie", "node"])
+        .where((F.col("letter") > own) & _may_follow(after))
+        .select("trie", F.concat("node", "letter").alias("node"), "word", left))
+    next_in_word = F.when(F.col("trie") > 0, after).otherwise(_letter("word", F.col("place") - 1))
+    left_out = places.where(own != next_in_word).select(
+        (F.col("trie") - F.signum("trie")).cast("int").alias("trie"), before.alias("node"), "word", left)
     return replaced.unionByName(left_out)
 
 
+def _by_level(table: DataFrame, name: str) -> DataFrame:
+    """table, stored beside the checkpoints so that each level reads only its own rows."""
+    path = sinks.result_folder(table.sparkSession, None, name)
+    table.write.partitionBy("left").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _near_in_tries(words: DataFrame, longest: int) -> DataFrame:
     """(word, near) for words of up to longest letters, once for each pair. near may also be
     a word without its last letter that is no word itself."""
     places = _places(words)
-    edges = cut_lineage(trie_edges(places))
-    edited = cut_lineage(_edited(places, edges))
+    edges = _by_level(trie_edges(places), "trie-edges")
+    edited = _by_level(_edited(places, edges), "edited-words")
     matched = edited.limit(0)
     for left in range(ceil(longest / 2) - 1, 0, -1):
         place = F.length("word") - left
         level = edited.where(F.col("left") == left).unionByName(matched).withColumn("letter", _letter("word", place))
-        matched = (
-            level.drop("left").join(edges.where(F.col("left") == left - 1), ["trie", "node", "letter"])
+        matched = cut_lineage(
+            _keyed(level.drop("left"), "trie", "node", "letter")
+            .join(_keyed(edges.where(F.col("left") == left - 1), "trie", "node", "letter"), ["key", "trie", "node", "letter"])
             .where(_may_follow(_letter("word", place + 1)))
             .select("trie", F.concat("node", "letter").alias("node"), "word", "left"))
     ended = edited.where("left = 0").unionByName(matched)
@@ -120,18 +139,19 @@ def _near_by_rest(words: DataFrame) -> DataFrame:
     others = rests.withColumnRenamed("word", "near")
     replaced = rests.join(others, ["size", "place", "rest"]).where("word < near")
     left_out = rests.join(words.select(F.col("word").alias("near"), F.xxhash64("word").alias("rest")), "rest")
-    return (replaced.select("word", "near").unionByName(left_out.select("word", "near"))
-            .where(F.levenshtein("word", "near", 1) == 1))
+    return (replaced.select("word", "near").unionByName(left_out.select("word", "near").distinct())
+            .where((F.greatest(F.length("word"), F.length("near")) > LONGEST) & (F.levenshtein("word", "near", 1) == 1)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near) for all words that differ by one inserted, deleted or replaced letter,
-    in both directions. words has a column word without repeats."""
+    once in each direction. words has a column word without repeats. There are also rows
+    where one side, a word without its last or first letter, is no word of the table."""
     size = F.length("word")
     longest = words.where(size <= LONGEST).agg(F.max(size)).first()[0] or 0
     pairs = _near_in_tries(words.where(size <= LONGEST), longest).unionByName(_near_by_rest(words.where(size >= LONGEST)))
-    pairs = pairs.join(words.select(F.col("word").alias("near")), "near", "left_semi").select("word", "near")
-    return pairs.union(pairs.select("near", "word")).distinct()
+    sides = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return pairs.select(F.explode(sides).alias("pair")).select("pair.*")
 
 
 def spelling_variants(occurrences: DataFrame, shortest: int = SHORTEST, least: int = LEAST_OCCURRENCES,
