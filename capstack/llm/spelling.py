@@ -116,15 +116,17 @@ def _near_in_tries(words: DataFrame, longest: int) -> DataFrame:
     places = _places(words)
     edges = _by_level(trie_edges(places), "trie-edges")
     edited = _by_level(_edited(places, edges), "edited-words")
+    # All levels have the same plan but for the files they read, so Spark compiles it once.
+    place = F.length("word") - F.col("left")
     matched = edited.limit(0)
     for left in range(ceil(longest / 2) - 1, 0, -1):
-        place = F.length("word") - left
         level = edited.where(F.col("left") == left).unionByName(matched).withColumn("letter", _letter("word", place))
+        next_edges = edges.where(F.col("left") == left - 1).drop("left")
         matched = cut_lineage(
-            _keyed(level.drop("left"), "trie", "node", "letter")
-            .join(_keyed(edges.where(F.col("left") == left - 1), "trie", "node", "letter"), ["key", "trie", "node", "letter"])
+            _keyed(level, "trie", "node", "letter")
+            .join(_keyed(next_edges, "trie", "node", "letter"), ["key", "trie", "node", "letter"])
             .where(_may_follow(_letter("word", place + 1)))
-            .select("trie", F.concat("node", "letter").alias("node"), "word", "left"))
+            .select("trie", F.concat("node", "letter").alias("node"), "word", (F.col("left") - 1).alias("left")))
     ended = edited.where("left = 0").unionByName(matched)
     return ended.select(*(F.when(F.col("trie") < 0, F.reverse(name)).otherwise(F.col(name)).alias(alias)
                           for name, alias in (("word", "word"), ("node", "near"))))
