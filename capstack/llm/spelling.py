@@ -18,6 +18,7 @@ left when one letter is taken out, for every place of a letter.
 from __future__ import annotations
 
 from math import ceil, log, log2
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ def _edited(places: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _by_level(table: DataFrame, name: str) -> DataFrame:
     """table, stored beside the checkpoints so that each level reads only its own rows."""
-    path = sinks.result_folder(table.sparkSession, None, name)
+    path = sinks.result_folder(table.sparkSession, None, name, str(uuid4()))
     table.write.partitionBy("left").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
