@@ -45,6 +45,13 @@ class Derived:
         rows = self.tables.player_rows.join(current, "download_id", "left_semi")
         return cleaning.ok_download_lines(self.tables.csv_downloads, rows)
 
+    @cached_property
+    def current_lists(self) -> DataFrame:
+        """Current snapshot download per slate with its number of lines, list_lines."""
+        lines = self.current_lines.groupBy("download_id").agg(F.count("*").alias("list_lines"))
+        return (self.snapshots.join(lines, "download_id", "left")
+                .withColumn("list_lines", F.coalesce("list_lines", F.lit(0).cast("bigint"))))
+
     @cached_property
     def snapshot_lines(self) -> DataFrame:
         """Lines of each slate's current snapshot, with requested_at."""

@@ -66,7 +66,7 @@ def quarantine_player_rows(spark: SparkSession, folder: str,
     """
     d = Derived(spark, folder)
     result = cleaning.quarantine_reasons(d.lines)
-    path = sinks.result_folder(spark, output, "quarantine_player_rows")
+    path = sinks.result_folder(spark, output, "quarantine_player_rows", folder)
     result.write.mode("overwrite").partitionBy("reason").parquet(path)
     return result
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from hashlib import blake2b
 
 from pyspark.sql import DataFrame, SparkSession
 
 from capstack.session import checkpoint_dir
 
 
-def result_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """Where a job stores its results: ``output``, or else a new folder of its
-    own beside the checkpoints, which all executors share."""
+#: Timestamps in JSON keep their microseconds; other formats ignore this.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def result_folder(spark: SparkSession, output: str | None, job: str, source: str) -> str:
+    """Where a job stores its results: ``output``, or else a folder of its own beside
+    the checkpoints, which all executors share. It is the same in every run of the
+    job over the data folder ``source``, so that a run replaces what the last one stored."""
     if output:
         return output.rstrip("/")
     shared = checkpoint_dir(spark)
     if not shared:
         raise ValueError(f"{job} stores its results: give an output folder or set spark.checkpoint.dir")
-    return f"{shared}/{job}-{uuid4()}"
+    return f"{shared.rstrip('/')}/{job}-{blake2b(source.rstrip('/').encode(), digest_size=8).hexdigest()}"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str) -> None:
@@ -26,7 +31,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
     keys absent from this batch keep their stored files."""
     # Rows of a key are brought together first, so tasks do not each write a small file for it.
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "dynamic").options(**EXACT_TIMES)
      .partitionBy(*partition_by)
      .format(fmt)
      .save(path))
