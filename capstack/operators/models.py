@@ -9,10 +9,13 @@ model.
 
 from __future__ import annotations
 
-import math
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 MODEL_TYPES = ("linear", "polynomial", "decision_tree", "random_forest")
 TREE_DEPTH = 4
@@ -125,14 +128,26 @@ def fit_decision_tree(players: DataFrame, keys: list[str], x: str = "salary",
     return players.join(fitted, keys + [x])
 
 
-def _poisson_one(u: Column, terms: int = 12) -> Column:
-    """Poisson(1) draw from a uniform u in [0, 1) by the inverse CDF."""
-    cdf, p, draws = 0.0, math.exp(-1.0), F.lit(0)
-    for k in range(terms):
-        cdf += p
-        draws = draws + F.when(u >= F.lit(cdf), 1).otherwise(0)
-        p /= (k + 1)
-    return draws
+def forest_predictions(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean prediction for each x of fully grown trees, one for each line of weights,
+    which says how often the tree drew each row.
+
+    A fully grown tree of one feature predicts the mean y of its rows at the nearest x that
+    it drew, the lower one midway. Trees without rows are left out; without any tree the
+    prediction is the mean of all y."""
+    levels, at = np.unique(x, return_inverse=True)
+    here = np.eye(len(levels))[at]
+    drawn, total = weights @ here, (weights * y) @ here
+    places, last = np.arange(len(levels)), len(levels) - 1
+    below = np.maximum.accumulate(np.where(drawn > 0, places, -1), axis=1)
+    above = np.minimum.accumulate(np.where(drawn > 0, places, last + 1)[:, ::-1], axis=1)[:, ::-1]
+    midway = (levels[np.maximum(below, 0)] + levels[np.minimum(above, last)]) / 2
+    nearest = np.where((above > last) | (below >= 0) & (levels <= midway), below, above)
+    grown = drawn.any(axis=1)
+    if not grown.any():
+        return np.full(len(x), y.mean())
+    means = np.divide(total, drawn, out=np.zeros_like(total), where=drawn > 0)
+    return np.take_along_axis(means[grown], nearest[grown], axis=1).mean(axis=0)[at]
 
 
 def fit_random_forest(players: DataFrame, keys: list[str], id_col: str = "player_id",
@@ -141,39 +156,20 @@ def fit_random_forest(players: DataFrame, keys: list[str], id_col: str = "player
     """Mean of ``trees`` fully grown bootstrap regression trees per key; adds
     prediction.
 
-    Bootstrap: each (tree, row) gets a Poisson(1) weight drawn from a hash of
-    (seed, keys, tree, row id), the distributed form of sampling with
-    replacement that needs no per-key row count. A fully grown one-feature
-    tree predicts, for a salary, the weighted mean points at the nearest
-    in-bag salary (the lower one when a salary sits exactly midway), so each
-    tree is a window over its in-bag salary levels.
+    Only the players themselves are shuffled, once. A task holds one player list, which is
+    bounded by its file. How often a tree draws a player is a Poisson(1) number, seeded
+    by the keys, so that reruns agree.
     """
-    tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
-    exploded = players.select(*keys, id_col, x, y, tree_ids)
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("tree"), F.col(id_col))
-    u = (h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)))
-    weighted = exploded.withColumn("w", _poisson_one(u))
-    per_level = (weighted.groupBy(*keys, "tree", x)
-                 .agg(F.sum("w").alias("wn"), F.sum(F.col("w") * F.col(y)).alias("ws")))
-    in_bag = F.col("wn") > 0
-    mean_here = F.when(in_bag, F.col("ws") / F.col("wn"))
-    salary_here = F.when(in_bag, F.col(x))
-    tree = Window.partitionBy(*keys, "tree").orderBy(x)
-    before = tree.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = tree.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    looked = (per_level
-              .withColumn("_lx", F.last(salary_here, ignorenulls=True).over(before))
-              .withColumn("_lm", F.last(mean_here, ignorenulls=True).over(before))
-              .withColumn("_rx", F.first(salary_here, ignorenulls=True).over(after))
-              .withColumn("_rm", F.first(mean_here, ignorenulls=True).over(after)))
-    take_left = F.col("_rx").isNull() | (F.col("_lx").isNotNull() & (
-        F.col(x) <= (F.col("_lx") + F.col("_rx")) / 2))
-    per_tree = looked.withColumn("pred", F.when(take_left, F.col("_lm")).otherwise(F.col("_rm")))
-    forest = (per_tree.groupBy(*keys, x).agg(F.avg("pred").alias("_forest")))
-    fallback = F.avg(y).over(_whole(keys))
-    return (players.join(forest, keys + [x], "left")
-            .withColumn("prediction", F.coalesce(F.col("_forest"), fallback))
-            .drop("_forest"))
+    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values([id_col, x, y], ignore_index=True)
+        draws = np.random.default_rng([seed, crc32(repr([str(k) for k in key]).encode())])
+        weights = draws.poisson(1.0, (trees, len(group)))
+        values = forest_predictions(group[x].to_numpy(float), group[y].to_numpy(float), weights)
+        return group[[*keys, id_col]].assign(prediction=values)
+
+    needed = players.select(*keys, id_col, x, y)
+    schema = StructType([*(players.schema[name] for name in (*keys, id_col)), StructField("prediction", DoubleType())])
+    return players.join(needed.groupBy(*keys).applyInPandas(fit, schema), [*keys, id_col])
 
 
 def predictions(players: DataFrame, keys: list[str], model_type: str) -> DataFrame:

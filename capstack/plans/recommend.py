@@ -8,14 +8,16 @@ back to every member, so a burst of identical requests costs one search.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capstack.operators import lineups as search
-from capstack.operators import models
+from capstack.operators import cleaning, models
 from capstack.plans.context import Derived
 from capstack.plans.lineups import rules_of
-from capstack.plans.requests import excluded_players, request_keys
+from capstack.plans.requests import excluded_players, request_keys, unmatched_exclusions
 from capstack.session import cut_lineage
 from capstack.sources import sinks
 
@@ -50,11 +52,10 @@ def request_pools(d: Derived, groups: DataFrame, removed: DataFrame | None = Non
                     "effective_method", "effective_model"))
     removed = excluded_players(d) if removed is None else removed
     removed = removed.withColumnRenamed("scenario_id", "request_id").select("request_id", "player_id")
-    players = d.clean.join(reps.select("download_id").distinct(), "download_id", "left_semi")
+    players = cut_lineage(_listed_players(d, reps.select("download_id").distinct()))
     pool = (reps.join(players.drop("draft_group_id"), "download_id")
             .join(removed, ["request_id", "player_id"], "left_anti"))
-    fitted = models.score_models(players, ["download_id"]).withColumnRenamed(
-        "model_type", "effective_model")
+    fitted = _requested_fits(players, reps)
     pool = pool.join(fitted, ["download_id", "player_id", "effective_model"], "left")
     pos_mean = F.avg("avg_points").over(Window.partitionBy("request_id", "position"))
     vorp = F.when(F.col("position").isNotNull(), F.col("avg_points") - pos_mean)
@@ -64,10 +65,28 @@ def request_pools(d: Derived, groups: DataFrame, removed: DataFrame | None = Non
     return pool.withColumn("objective", objective)
 
 
+def _listed_players(d: Derived, wanted: DataFrame) -> DataFrame:
+    """Clean players of the wanted downloads. These are picked before repeated lines are
+    looked for, so that no other player list is shuffled."""
+    rows = d.tables.player_rows.join(wanted, "download_id", "left_semi")
+    return cleaning.clean_players(cleaning.ok_download_lines(d.tables.csv_downloads, rows))
+
+
+def _requested_fits(players: DataFrame, requested: DataFrame) -> DataFrame:
+    """(download_id, player_id, effective_model, prediction) of each model, fitted only on
+    the player lists for which a request names it."""
+    def fit(model: str) -> DataFrame:
+        lists = requested.where(F.col("effective_model") == model).select("download_id").distinct()
+        return models.score_models(players.join(lists, "download_id", "left_semi"), ["download_id"], model_types=(model,))
+
+    return reduce(DataFrame.unionByName, map(fit, models.MODEL_TYPES)).withColumnRenamed("model_type", "effective_model")
+
+
 def solve_requests(d: Derived, k: int = 3):
     """(lineups per scenario, pools per representative, groups)."""
-    groups = request_groups(d)
-    pools = request_pools(d, groups)
+    groups = cut_lineage(request_groups(d))
+    pools = cut_lineage(request_pools(d, groups).select(
+        "request_id", "player_id", "name", "position", "salary", "avg_points", "objective"))
     found = search.top_lineups(pools, ["request_id"], rules_of(d), k)
     per_scenario = (groups.select("scenario_id", "representative", "draft_group_id",
                                   "effective_method", "effective_model")
@@ -75,10 +94,20 @@ def solve_requests(d: Derived, k: int = 3):
     return per_scenario, pools, groups
 
 
-def recommend_lineups(spark: SparkSession, folder: str) -> DataFrame:
-    """The three best legal lineups of every request under its objective."""
+def recommend_lineups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The three best legal lineups of every request under its objective.
+
+    Under ``output``, or else beside the checkpoints, the job also stores what a caller is
+    told besides: unmatched_names (excluded names that match no player), status (one row
+    for each request, also for those without lineups) and documents (each request's
+    lineups as JSON)."""
     d = Derived(spark, folder)
-    found, _, _ = solve_requests(d)
+    found, pools, _ = solve_requests(d)
+    found = cut_lineage(found)
+    root = sinks.result_folder(spark, output, "recommend_lineups", folder)
+    unmatched_exclusions(spark, folder).write.mode("overwrite").parquet(f"{root}/unmatched_names")
+    _statuses(d, found).write.mode("overwrite").parquet(f"{root}/status")
+    _documents(d, found, pools).write.mode("overwrite").json(f"{root}/documents")
     return found.select("scenario_id", "lineup_rank", "player_ids", "total_salary",
                         "total_points", "effective_method")
 
@@ -97,7 +126,10 @@ def select_objective(spark: SparkSession, folder: str) -> DataFrame:
 def lineup_feasibility(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: lineups found and 'Optimal', 'Infeasible' or 'no_slate'."""
     d = Derived(spark, folder)
-    found, _, groups = solve_requests(d)
+    return _statuses(d, solve_requests(d)[0])
+
+
+def _statuses(d: Derived, found: DataFrame) -> DataFrame:
     counts = found.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("n"))
     has_rows = d.snapshot_lines.select("draft_group_id").distinct().withColumn("_rows", F.lit(True))
     scen = d.tables.scenarios.select("scenario_id", "draft_group_id")
@@ -124,7 +156,7 @@ def lineup_summary(spark: SparkSession, folder: str) -> DataFrame:
     members = _members(d, found, pools)
     text = (members.groupBy("scenario_id", "lineup_rank")
             .agg(F.array_sort(F.collect_list(F.struct(
-                "player_id", F.format_string("%s (%s)", "name", "position").alias("t")))).alias("_m")))
+                "player_id", F.format_string("%s (%s)", F.coalesce("name", F.lit("unnamed")), "position").alias("t")))).alias("_m")))
     return (text.join(found.select("scenario_id", "lineup_rank", "total_points", "total_salary"),
                       ["scenario_id", "lineup_rank"])
             .select("scenario_id", "lineup_rank",
@@ -139,9 +171,16 @@ def lineup_summary(spark: SparkSession, folder: str) -> DataFrame:
 def lineups_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One JSON document of lineups per request ({"lineups": []} when none).
     The documents are also stored as JSON files under ``output``, or else under
-    a new folder beside the checkpoints."""
+    beside the checkpoints."""
     d = Derived(spark, folder)
     found, pools, _ = solve_requests(d)
+    out = cut_lineage(_documents(d, cut_lineage(found), pools))  # else the search would run again for the caller
+    out.write.mode("overwrite").json(sinks.result_folder(spark, output, "lineups_json", folder))
+    return out
+
+
+def _documents(d: Derived, found: DataFrame, pools: DataFrame) -> DataFrame:
+    """(scenario_id, n_lineups, document) of every request."""
     members = _members(d, found, pools)
     member = F.struct(F.col("player_id").alias("ID"), F.col("name").alias("Name"),
                       F.col("position").alias("Position"), F.col("salary").alias("Salary"),
@@ -156,14 +195,11 @@ def lineups_json(spark: SparkSession, folder: str, output: str | None = None) ->
                       F.lit("Optimal").alias("solver_status"))
     docs = (per_lineup.groupBy("scenario_id")
             .agg(F.array_sort(F.collect_list(F.struct("lineup_rank", lineup.alias("l")))).alias("_l")))
-    out = (d.tables.scenarios.select("scenario_id").join(docs, "scenario_id", "left")
-           .withColumn("_ls", F.coalesce(F.col("_l.l"), F.array()))
-           .select("scenario_id", F.size("_ls").cast("int").alias("n_lineups"),
-                   F.to_json(F.struct(F.col("_ls").alias("lineups")), {"ignoreNullFields": "false"})
-                   .alias("document")))
-    out = cut_lineage(out)  # else the search would run again for the caller
-    out.write.mode("overwrite").json(sinks.result_folder(spark, output, "lineups_json"))
-    return out
+    return (d.tables.scenarios.select("scenario_id").join(docs, "scenario_id", "left")
+            .withColumn("_ls", F.coalesce(F.col("_l.l"), F.array()))
+            .select("scenario_id", F.size("_ls").cast("int").alias("n_lineups"),
+                    F.to_json(F.struct(F.col("_ls").alias("lineups")), {"ignoreNullFields": "false"})
+                    .alias("document")))
 
 
 def player_exposure(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,3 +100,33 @@ def test_random_forest_is_a_smoothing_of_the_points(spark):
         ys = [p[2] for p in pts]
         for i, _, _ in pts:
             assert min(ys) - 1e-9 <= got[(g, i)] <= max(ys) + 1e-9
+
+
+def test_forest_matches_recursive_trees():
+    """Each tree is grown by splitting until a node holds one salary, then asked for every salary."""
+    def grow(x, y, asked):
+        levels = np.unique(x)
+        if len(levels) == 1:
+            return np.full(len(asked), y.mean())
+        # Any order of splits ends in the same leaves, so the middle cut will do.
+        cut = (levels[len(levels) // 2 - 1] + levels[len(levels) // 2]) / 2
+        out = np.empty(len(asked))
+        out[asked <= cut] = grow(x[x <= cut], y[x <= cut], asked[asked <= cut])
+        out[asked > cut] = grow(x[x > cut], y[x > cut], asked[asked > cut])
+        return out
+
+    chance = np.random.default_rng(4)
+    for n in (1, 2, 5, 30):
+        x, y = chance.integers(30, 40, n) * 100.0, chance.normal(10, 5, n)
+        weights = chance.poisson(1.0, (20, n))
+        trees = [grow(np.repeat(x, w), np.repeat(y, w), x) for w in weights if w.any()]
+        expected = np.mean(trees, axis=0) if trees else np.full(n, y.mean())
+        np.testing.assert_allclose(models.forest_predictions(x, y, weights), expected)
+    np.testing.assert_allclose(models.forest_predictions(np.array([1.0, 2.0]), np.array([3.0, 5.0]), np.zeros((4, 2), int)), 4.0)
+
+
+def test_forest_is_reproducible(spark):
+    df, rows = make(spark)
+    first, again = (sorted(map(tuple, models.fit_random_forest(part, ["download_id"]).select(
+        "download_id", "player_id", "prediction").collect())) for part in (df, df.repartition(5, "player_id")))
+    assert first == again and len(first) == len(rows)
