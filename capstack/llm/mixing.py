@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
         .withColumn("level", (share * F.sum("source_size").over(everything)
                               - most * F.coalesce(F.sum("source_size").over(earlier), F.lit(0)))
                     / F.sum("weight").over(later))
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("fills_at"), F.struct("fills_at", "source", "level")))
+        .withColumn("level", F.min(F.when(F.col("level") <= F.col("fills_at"), F.struct("fills_at", F.col("source").isNull().alias("last"), "source", "level")))
                     .over(everything)["level"])
         .select("source", "source_size", "documents",
                 F.least(most * F.col("source_size"), F.coalesce("level", F.lit(float("inf"))) * F.col("weight"))
