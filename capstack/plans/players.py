@@ -62,7 +62,7 @@ def quarantine_player_rows(spark: SparkSession, folder: str,
     """Lines that cleaning drops, with the reason and the raw text.
 
     The lines are also stored as their own Parquet table, partitioned by reason,
-    under ``output`` or else under a new folder beside the checkpoints.
+    under ``output`` or else beside the checkpoints.
     """
     d = Derived(spark, folder)
     result = cleaning.quarantine_reasons(d.lines)

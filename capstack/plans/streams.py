@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capstack.operators import cleaning, lineups as search, snapshots
+from capstack.operators import cleaning, lineups as search, ordering, snapshots
 from capstack.plans import models as model_jobs
 from capstack.plans.pages import DEFAULT_CSV_BASE, contest_ids, manifest
 from capstack.session import checkpoint_dir
@@ -62,8 +62,8 @@ class SnapshotStore:
 
     def refresh(self, touched: DataFrame) -> DataFrame | None:
         """Rewrite the stored rows of the touched slates whose snapshot
-        changed; returns the slates rewritten. Late files that lost to a
-        snapshot requested after them are recorded as ignored."""
+        changed; returns the slates rewritten. Late files, which landed after a
+        list requested later, are recorded once each as ignored."""
         current, lines = self.current(), self.lines()
         if current is None or lines is None:
             return None
@@ -75,12 +75,12 @@ class SnapshotStore:
         sinks.write_partitions(rows, f"{self.root}/snapshot_rows", ["draft_group_id"], "parquet")
         snap.select("draft_group_id", "download_id", "requested_at").write.mode("append").parquet(
             f"{self.root}/snapshot_log")
-        downloads = landed(self.spark, self.root, "csv_downloads")
-        ignored = (downloads.join(slates, "draft_group_id", "left_semi").alias("d")
-                   .join(current.alias("c"), "draft_group_id")
-                   .where("d.requested_at < c.requested_at AND d.landed_at > c.requested_at")
-                   .select("d.download_id", "draft_group_id", "d.requested_at", "d.landed_at"))
-        ignored.write.mode("append").parquet(f"{self.root}/ignored_late_files")
+        lists = (landed(self.spark, self.root, "csv_downloads").where(F.col("outcome").isin(*snapshots.SNAPSHOT_OUTCOMES))
+                 .join(slates, "draft_group_id", "left_semi"))
+        ignored = (ordering.min_of_later(lists, "draft_group_id", "requested_at", "landed_at", "newer_landed_at")
+                   .where("newer_landed_at < landed_at")
+                   .select("download_id", "draft_group_id", "requested_at", "landed_at"))
+        sinks.write_partitions(ignored, f"{self.root}/ignored_late_files", ["draft_group_id"], "parquet")
         return slates
 
     def final_rows(self) -> DataFrame:

@@ -56,3 +56,12 @@ def test_snapshot_stream_reads_tables_of_several_files(spark, tmp_path):
          .write.parquet(f"{parts}/{name}.parquet"))
     rows = streams.stream_slate_snapshots(spark, str(parts), str(tmp_path / "work"))
     assert rows.count() == 38
+
+
+def test_snapshot_stream_records_late_files(spark, tmp_path):
+    # Download 3 landed after a list requested later. 4 failed, and 6 came late but found no newer list.
+    extra = [tables.download(3, "500", -30, landed_after=600), tables.download(4, "500", -20, outcome="timeout", landed_after=600),
+             tables.download(5, "600", 1), tables.download(6, "600", 90, landed_after=600)]
+    root = str(tmp_path / "work")
+    streams.stream_slate_snapshots(spark, two_slates(tmp_path / "in", extra), root)
+    assert [r.download_id for r in spark.read.parquet(f"{root}/ignored_late_files").collect()] == [3]
