@@ -61,18 +61,19 @@ def coerce_numeric(lines: DataFrame) -> DataFrame:
             .withColumn("avg_points", parse_points(F.col("avg_points"))))
 
 
-def clean_players(lines: DataFrame) -> DataFrame:
+def clean_players(lines: DataFrame, *more: str) -> DataFrame:
     """Clean rows: not in progress, salary and avg_points both present.
 
     player_id is the 0-based line number in the unfiltered file, so it keeps
-    gaps where lines were dropped. The site's own id stays as site_id.
+    gaps where lines were dropped. The site's own id stays as site_id. ``more``
+    names further columns to keep.
     """
     parsed = coerce_numeric(drop_in_progress(lines))
     return (parsed
             .where(F.col("salary").isNotNull() & F.col("avg_points").isNotNull())
             .select("download_id", "draft_group_id",
                     F.col("line_no").cast("bigint").alias("player_id"),
-                    "name", "position", "game_info", "salary", "avg_points", "site_id"))
+                    "name", "position", "game_info", "salary", "avg_points", "site_id", *more))
 
 
 def quarantine_reasons(lines: DataFrame) -> DataFrame:

@@ -56,6 +56,8 @@ from capstack.session import cut_lineage
 LOW_SCORE = -(2 ** 62)
 # Objective values are compared after rounding to this many decimals.
 SCORE_SCALE = 1_000_000
+# Added to a required player's score: more than the scores of whole lineups differ by.
+REQUIRED_SCORE = 2 ** 50
 # Hash chunks per pool for the first, spread-out player pruning pass.
 PRUNE_CHUNKS = 16
 
@@ -307,44 +309,31 @@ def _attach_last(partial: DataFrame, combos: DataFrame, group: list[str],
         "points + pick.points AS points")
 
 
-def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,
-                k: int = 3, partitions: int | None = None,
-                overlap_limit: int | None = None) -> DataFrame:
-    """The ``k`` best distinct legal lineups of every pool.
+def _scored(pool: DataFrame, group: list[str], rules: RosterRules, extra: list[str]) -> DataFrame:
+    """The players of ``pool`` that a lineup can take, with their exact score."""
+    positions = ", ".join(f"'{p.position}'" for p in rules.positions)
+    bonus = f" + IF(required, {REQUIRED_SCORE}L, 0L)" if "required" in extra else ""
+    return (pool.where(f"position IN ({positions}) AND salary IS NOT NULL AND objective IS NOT NULL")
+            .selectExpr(*group, "CAST(player_id AS BIGINT) AS player_id", "position",
+                        "CAST(salary AS DOUBLE) AS salary",
+                        f"CAST(round(objective * {SCORE_SCALE}) AS BIGINT){bonus} AS score",
+                        "CAST(objective AS DOUBLE) AS points",
+                        *(["CAST(marks AS ARRAY<INT>) AS marks"] if "marks" in extra else [])))
 
-    ``pool`` has the group columns plus player_id (unique within a group),
-    position, salary and objective. Players whose position is not a rule
-    position, or whose salary or objective is null, are never chosen.
 
-    With ``overlap_limit``, the pool also has ``marks``: an array of 0/1 of
-    the same length in every row of a group, entry i saying whether the
-    player belongs to the group's i-th earlier lineup. Only lineups sharing
-    at most ``overlap_limit`` players with each earlier lineup are legal.
-    The search then carries, per partial lineup, the vector of overlap
-    counts, and compares partial lineups only with those of equal counts: a
-    swap between two of them keeps every overlap, so all pruning stays exact.
+def useful_players(pool: DataFrame, group: list[str], rules: RosterRules, k: int = 1) -> DataFrame:
+    """The players of each pool that can be in one of its ``k`` best lineups, also
+    when some places are already taken or the cap is lower; with the columns of a pool."""
+    kept = _prune_players(_scored(pool, group, rules, []), group, rules, k, [])
+    return kept.withColumnRenamed("points", "objective").drop("score")
 
-    Returns group columns, lineup_rank (1 = best), player_ids (ascending),
-    total_salary, total_points (sum of objectives) and total_score (the exact
-    rounded sum used for ranking). Groups without a legal lineup give no rows.
-    """
-    rules = rules or RosterRules.classic()
-    rules.validate()
-    if k < 1:
-        raise ValueError("k must be at least 1")
+
+def _open_lineups(players: DataFrame, group: list[str], rules: RosterRules, k: int, partitions: int | None,
+                  overlap_limit: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """The frontiers before the last merge: partial lineups of ``n`` players of all positions
+    but the last, and combinations of the last one (None if there is only one position)."""
     cap = float(rules.salary_cap)
-    spark = pool.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = [p.position for p in rules.positions]
-    positions = ", ".join(f"'{n}'" for n in names)
-    players = (pool.where(f"position IN ({positions}) AND salary IS NOT NULL "
-                          "AND objective IS NOT NULL")
-               .selectExpr(*group, "CAST(player_id AS BIGINT) AS player_id", "position",
-                           "CAST(salary AS DOUBLE) AS salary",
-                           f"CAST(round(objective * {SCORE_SCALE}) AS BIGINT) AS score",
-                           "CAST(objective AS DOUBLE) AS points",
-                           *(["CAST(marks AS ARRAY<INT>) AS marks"]
-                             if overlap_limit is not None else [])))
+    n_parts = partitions or int(players.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tags = ["marks"] if overlap_limit is not None else []
     # Writing the prepared pool to the shared checkpoint folder cuts the plan
     # the search is built on: every later step is then analysed against a
@@ -392,9 +381,44 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     for i, rule in enumerate(order[1:-1], start=1):
         lo, hi = reachable(i)
         partial = _merge(partial, of(rule.position), group, partial_cap, lo, hi, k, overlap_limit)
-    if len(order) > 1:
-        lineups = _attach_last(partial, of(order[-1].position), group, cap,
-                               rules.roster_size, k, overlap_limit)
+    return partial, of(order[-1].position) if len(order) > 1 else None
+
+
+def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,
+                k: int = 3, partitions: int | None = None,
+                overlap_limit: int | None = None, required: bool = False) -> DataFrame:
+    """The ``k`` best distinct legal lineups of every pool.
+
+    ``pool`` has the group columns plus player_id (unique within a group),
+    position, salary and objective. Players whose position is not a rule
+    position, or whose salary or objective is null, are never chosen.
+
+    With ``overlap_limit``, the pool also has ``marks``: an array of 0/1 of
+    the same length in every row of a group, entry i saying whether the
+    player belongs to the group's i-th earlier lineup. Only lineups sharing
+    at most ``overlap_limit`` players with each earlier lineup are legal.
+    The search then carries, per partial lineup, the vector of overlap
+    counts, and compares partial lineups only with those of equal counts: a
+    swap between two of them keeps every overlap, so all pruning stays exact.
+
+    With ``required``, the pool also has a boolean of that name. A lineup with more
+    required players ranks before all others, so that every pool with a legal lineup of
+    all its required players gives such lineups first, in the usual order. Objectives
+    of a lineup must then stay below 500 million.
+
+    Returns group columns, lineup_rank (1 = best), player_ids (ascending),
+    total_salary, total_points (sum of objectives) and total_score (the exact
+    rounded sum used for ranking). Groups without a legal lineup give no rows.
+    """
+    rules = rules or RosterRules.classic()
+    rules.validate()
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    extra = (["marks"] if overlap_limit is not None else []) + (["required"] if required else [])
+    partial, last = _open_lineups(_scored(pool, group, rules, extra), group, rules, k, partitions, overlap_limit)
+    cap = float(rules.salary_cap)
+    if last is not None:
+        lineups = _attach_last(partial, last, group, cap, rules.roster_size, k, overlap_limit)
     else:
         lineups = (partial.where((F.col("n") == rules.roster_size) & (F.col("salary") <= cap))
                    .drop("n", "counts"))
@@ -407,6 +431,54 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
                         "points AS total_points", "score AS total_score"))
 
 
+def lineup_frontier(pool: DataFrame, group: list[str], rules: RosterRules | None = None) -> DataFrame:
+    """Every lineup that is the best one at some salary cap up to the rules' own.
+
+    Lineups are pruned only by others that cost no more, so one search holds the best
+    lineup of every lower cap too: the dearest row of the result within that cap. Returns
+    the group columns, player_ids, total_salary and total_points."""
+    rules = rules or RosterRules.classic()
+    rules.validate()
+    cap, size = float(rules.salary_cap), rules.roster_size
+    partial, last = _open_lineups(_scored(pool, group, rules, []), group, rules, 1, None, None)
+    if last is None:
+        whole = _dominator_filter(partial.where((F.col("n") == size) & (F.col("salary") <= cap)), group, 1)
+    else:
+        whole = _merge(partial, last, group, cap, size, size, 1)
+    return whole.selectExpr(*group, "ids AS player_ids", "salary AS total_salary", "points AS total_points")
+
+
+def team_limited_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,
+                         k: int = 3, team_limit: int = 3) -> DataFrame:
+    """The ``k`` best legal lineups with at most ``team_limit`` players of each team.
+
+    ``pool`` also has team; players without one count toward none. The search first
+    ignores the limit. Where a team passes it in one of the lineups found, the pool is
+    searched again with that team's players counted, until no team does. A search that
+    leaves out limits finds all allowed lineups and more, so its first ``k`` are right as
+    soon as all of them are allowed. Few teams ever pass the limit, so few are counted.
+
+    Returns what top_lineups does."""
+    pool = cut_lineage(pool.select(*group, "player_id", "position", "salary", "objective", "team"))
+    found = cut_lineage(top_lineups(pool, group, rules, k))
+    limited = None
+    while True:
+        teams = (found.select(*group, "lineup_rank", F.explode("player_ids").alias("player_id"))
+                 .join(pool.where("team IS NOT NULL").select(*group, "player_id", "team"), [*group, "player_id"])
+                 .groupBy(*group, "lineup_rank", "team").count().where(F.col("count") > team_limit)
+                 .select(*group, "team").distinct())
+        passed = cut_lineage(teams)
+        if passed.isEmpty():
+            return found
+        limited = passed if limited is None else cut_lineage(limited.unionByName(passed))
+        counted = limited.join(passed.select(*group).distinct(), group, "left_semi").groupBy(*group).agg(
+            F.array_sort(F.collect_set("team")).alias("_teams"))
+        marked = pool.join(counted, group).withColumn(
+            "marks", F.expr("transform(_teams, t -> IF(t <=> team, 1, 0))")).drop("_teams")
+        again = top_lineups(marked, group, rules, k, overlap_limit=team_limit)
+        found = cut_lineage(found.join(counted, group, "left_anti").unionByName(again))
+
+
 def diverse_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,
                     k: int = 5, overlap_limit: int = 6) -> DataFrame:
     """Up to ``k`` lineups per pool for multi-entry play: lineup 1 is the

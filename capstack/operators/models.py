@@ -1,8 +1,8 @@
 """Salary-to-points models fitted per player list, all in one Spark job.
 
 Every model has one feature (salary) and is fitted separately for each value
-of the key columns (one download, one slate), predicting the rows it was
-trained on. With one feature each model reduces to aggregates and windows
+of the key columns (one download, one slate). It predicts all rows but learns only
+from those with points. With one feature each model reduces to aggregates and windows
 over the key, so thousands of lists are fitted in parallel without a job per
 model.
 """
@@ -13,10 +13,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from capstack.session import cut_lineage
+
 MODEL_TYPES = ("linear", "polynomial", "decision_tree", "random_forest")
 TREE_DEPTH = 4
 FOREST_TREES = 100
@@ -29,13 +31,18 @@ def _whole(keys: list[str]) -> Window:
     return Window.partitionBy(*keys)
 
 
+def _taught(x: str, y: str) -> Column:
+    """x of the rows that a model learns from."""
+    return F.when(F.col(y).isNotNull(), F.col(x))
+
+
 def fit_linear(players: DataFrame, keys: list[str], x: str = "salary",
                y: str = "avg_points") -> DataFrame:
     """Least squares y = intercept + slope * x per key; adds intercept, slope
     and prediction. With all x equal the slope is 0 and every prediction is
     the mean of y."""
     w = _whole(keys)
-    constant = F.min(x).over(w) == F.max(x).over(w)
+    constant = F.min(_taught(x, y)).over(w) == F.max(_taught(x, y)).over(w)
     return (players
             .withColumn("slope", F.when(constant, F.lit(0.0))
                         .otherwise(F.regr_slope(F.col(y), F.col(x)).over(w)))
@@ -54,18 +61,22 @@ def fit_polynomial(players: DataFrame, keys: list[str], x: str = "salary",
     salaries the quadratic term vanishes and the fit equals the linear one.
     """
     w = _whole(keys)
-    ordered = Window.partitionBy(*keys).orderBy(x)
+    taught = _taught(x, y)
+    ordered = Window.partitionBy(*keys).orderBy(taught.desc_nulls_last())
     df = (players
-          .withColumn("_mx", F.avg(x).over(w))
-          .withColumn("_sx", F.stddev_pop(x).over(w))
-          .withColumn("_levels", F.dense_rank().over(ordered)))
+          .withColumn("_mx", F.avg(taught).over(w))
+          .withColumn("_sx", F.stddev_pop(taught).over(w))
+          .withColumn("_levels", F.when(taught.isNotNull(), F.dense_rank().over(ordered))))
     z = F.when(F.col("_sx") > 0, (F.col(x) - F.col("_mx")) / F.col("_sx")).otherwise(F.lit(0.0))
     df = df.withColumn("_z", z)
-    df = (df.withColumn("_n", F.count(F.lit(1)).over(w))
+    def power(exponent: int) -> Column:
+        return F.when(F.col(y).isNotNull(), F.col("_z") ** exponent)
+
+    df = (df.withColumn("_n", F.count(y).over(w))
           .withColumn("_my", F.avg(y).over(w))
-          .withColumn("_s2", F.sum(F.col("_z") ** 2).over(w))
-          .withColumn("_s3", F.sum(F.col("_z") ** 3).over(w))
-          .withColumn("_s4", F.sum(F.col("_z") ** 4).over(w))
+          .withColumn("_s2", F.sum(power(2)).over(w))
+          .withColumn("_s3", F.sum(power(3)).over(w))
+          .withColumn("_s4", F.sum(power(4)).over(w))
           .withColumn("_syz", F.sum(F.col(y) * F.col("_z")).over(w))
           .withColumn("_syz2", F.sum(F.col(y) * F.col("_z") ** 2).over(w))
           .withColumn("_sy", F.sum(y).over(w))
@@ -84,7 +95,7 @@ def fit_polynomial(players: DataFrame, keys: list[str], x: str = "salary",
 
 def _salary_levels(players: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     return (players.groupBy(*keys, x)
-            .agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(y).alias("s"),
+            .agg(F.count(y).cast("double").alias("n"), F.coalesce(F.sum(y), F.lit(0.0)).alias("s"),
                  F.min(y).alias("lo"), F.max(y).alias("hi")))
 
 
@@ -96,8 +107,9 @@ def fit_decision_tree(players: DataFrame, keys: list[str], x: str = "salary",
     Rows are first reduced to one row per distinct salary (count, sum, min
     and max of points). Each level then scores every cut between consecutive
     salaries of a node with running sums in one window, keeps the best (ties
-    to the lowest cut) and sends salaries at or below it left. A node splits
-    only if it has two or more salaries and its points are not all equal.
+    to the lowest cut) and sends salaries at or below it left. A cut lies midway
+    between two salaries that it learned from. A node splits only if it has two or
+    more of those and its points are not all equal.
     """
     levels = _salary_levels(players, keys, x, y).withColumn("node", F.lit(0).cast("bigint"))
     for _ in range(depth):
@@ -105,21 +117,24 @@ def fit_decision_tree(players: DataFrame, keys: list[str], x: str = "salary",
         w = Window.partitionBy(*node)
         run = (Window.partitionBy(*node).orderBy(x)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        later = Window.partitionBy(*node).orderBy(x).rowsBetween(1, Window.unboundedFollowing)
         df = (levels
               .withColumn("_cn", F.sum("n").over(run))
               .withColumn("_cs", F.sum("s").over(run))
               .withColumn("_N", F.sum("n").over(w))
               .withColumn("_S", F.sum("s").over(w))
-              .withColumn("_levels", F.count(F.lit(1)).over(w))
+              .withColumn("_levels", F.count_if(F.col("n") > 0).over(w))
+              .withColumn("_next", F.min(F.when(F.col("n") > 0, F.col(x))).over(later))
               .withColumn("_lo", F.min("lo").over(w))
               .withColumn("_hi", F.max("hi").over(w)))
         right_n = F.col("_N") - F.col("_cn")
-        gain = F.when(right_n > 0, F.col("_cs") ** 2 / F.col("_cn")
+        gain = F.when((F.col("n") > 0) & (right_n > 0), F.col("_cs") ** 2 / F.col("_cn")
                       + (F.col("_S") - F.col("_cs")) ** 2 / right_n)
         df = df.withColumn("_gain", gain).withColumn("_best", F.max("_gain").over(w))
         near_best = F.col("_gain") >= F.col("_best") - TIE_TOLERANCE * F.greatest(
             F.lit(1.0), F.abs(F.col("_best")))
-        df = df.withColumn("_cut", F.min(F.when(near_best, F.col(x))).over(w))
+        df = df.withColumn("_cut", F.min(
+            F.when(near_best, (F.col(x) + F.col("_next")) / 2)).over(w))
         split = (F.col("_levels") >= 2) & (F.col("_lo") < F.col("_hi"))
         child = F.col("node") * 2 + F.when(split & (F.col(x) > F.col("_cut")), 1).otherwise(0)
         levels = df.select(*keys, x, "n", "s", "lo", "hi", child.alias("node"))
@@ -163,8 +178,10 @@ def fit_random_forest(players: DataFrame, keys: list[str], id_col: str = "player
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values([id_col, x, y], ignore_index=True)
         draws = np.random.default_rng([seed, crc32(repr([str(k) for k in key]).encode())])
-        weights = draws.poisson(1.0, (trees, len(group)))
-        values = forest_predictions(group[x].to_numpy(float), group[y].to_numpy(float), weights)
+        taught = group[y].notna().to_numpy()
+        weights = draws.poisson(1.0, (trees, len(group))) * taught
+        points = group[y].to_numpy(float)
+        values = forest_predictions(group[x].to_numpy(float), np.where(taught, points, points[taught].mean()), weights)
         return group[[*keys, id_col]].assign(prediction=values)
 
     needed = players.select(*keys, id_col, x, y)
@@ -195,3 +212,25 @@ def score_models(players: DataFrame, keys: list[str], id_col: str = "player_id",
                                                    "prediction")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def held_out_errors(players: DataFrame, keys: list[str], folds: int = 5) -> DataFrame:
+    """The root mean squared error of each model on players it did not learn from.
+
+    player_id modulo folds is a player's fold, and each fold is predicted by models of
+    the list's other folds. Returns keys, n (players) and a column <model>_rmse for each
+    model. Lists whose players all lie in one fold are left out."""
+    fold = F.pmod("player_id", F.lit(folds))
+    used = F.array_sort(F.collect_set(fold).over(_whole(keys)))
+    rounds = (players.select(*keys, "player_id", "salary", "avg_points", used.alias("_folds"))
+              .where(F.size("_folds") > 1).withColumn("fold", F.explode("_folds")).drop("_folds"))
+    held_out = fold == F.col("fold")
+    # Players without points are predicted but teach nothing.
+    split = cut_lineage(rounds.withColumn("held_out", F.when(held_out, F.col("avg_points")))
+                        .withColumn("avg_points", F.when(~held_out, F.col("avg_points"))))
+    scored = score_models(split, [*keys, "fold"]).join(
+        split.where("held_out IS NOT NULL").select(*keys, "fold", "player_id", "held_out"), [*keys, "fold", "player_id"])
+    error = (F.col("held_out") - F.col("prediction")) ** 2
+    return scored.groupBy(*keys).agg(
+        F.count_if(F.col("model_type") == MODEL_TYPES[0]).alias("n"),
+        *(F.sqrt(F.avg(F.when(F.col("model_type") == m, error))).alias(f"{m}_rmse") for m in MODEL_TYPES))

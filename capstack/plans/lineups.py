@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capstack.operators import lineups as search
-from capstack.operators import audit
+from capstack.operators import audit, cleaning, swaps
 from capstack.plans import sqlparts as sql
 from capstack.plans.context import Derived
 
@@ -71,6 +71,49 @@ def diverse_lineups(spark: SparkSession, folder: str, k: int = 5,
                         "total_points")
 
 
+def team_limit_lineups(spark: SparkSession, folder: str, k: int = 3, team_limit: int = 3) -> DataFrame:
+    """The k best lineups of each slate with at most ``team_limit`` players of one
+    team, for contests that forbid more."""
+    d = Derived(spark, folder)
+    players = cleaning.clean_players(d.current_lines, "team_abbrev").withColumnRenamed("team_abbrev", "team")
+    found = search.team_limited_lineups(_points_pool(players), ["draft_group_id"], rules_of(d), k, team_limit)
+    return found.drop("total_score")
+
+
+def value_curve(frontier: DataFrame, salary_cap: float, step: float) -> DataFrame:
+    """The frontier's best lineup at every multiple of step up to the cap, with the
+    points gained over the step before. frontier has one row for each lineup that is
+    the best one of its slate at some cap."""
+    slate = Window.partitionBy("draft_group_id")
+    dearer = F.lead("total_salary").over(slate.orderBy("total_salary"))
+    first = F.greatest(F.ceil(F.col("total_salary") / step), F.lit(0))
+    # A lineup is the best one up to the last step that can't pay for the next.
+    last = F.coalesce(F.ceil(dearer / step) - 1, F.floor(F.lit(salary_cap / step)))
+    steps = frontier.withColumns({"_first": first, "_last": last}).where("_first <= _last").withColumn(
+        "cap", F.explode(F.sequence("_first", "_last"))).withColumn("cap", F.col("cap") * F.lit(float(step)))
+    gain = F.col("total_points") - F.lag("total_points").over(slate.orderBy("cap"))
+    return steps.select("draft_group_id", "cap", "total_salary", "total_points", gain.alias("gain"))
+
+
+def slate_value_curve(spark: SparkSession, folder: str, step: float = 100.0) -> DataFrame:
+    """The best points of each slate at every salary cap step, which shows how much
+    more cap room is worth. One search per slate answers all steps."""
+    d = Derived(spark, folder)
+    rules = rules_of(d)
+    frontier = search.lineup_frontier(_points_pool(d.snapshot_clean), ["draft_group_id"], rules)
+    return value_curve(frontier, rules.salary_cap, step)
+
+
+def late_swap_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved lineups with the best players still to play in every place whose game
+    has not started."""
+    d = Derived(spark, folder)
+    players = (cleaning.coerce_numeric(d.current_lines).where("salary IS NOT NULL AND avg_points IS NOT NULL")
+               .select("draft_group_id", F.col("line_no").cast("bigint").alias("player_id"), "site_id", "position",
+                       "salary", "avg_points", swaps.has_started(F.col("game_info")).alias("started")))
+    return swaps.late_swaps(d.tables.saved_lineups, players, rules_of(d))
+
+
 def lineup_members(spark: SparkSession, folder: str) -> DataFrame:
     """Members of each slate's three best lineups with their player records,
     numbered 1 to 9 by ascending player id."""

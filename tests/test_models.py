@@ -130,3 +130,44 @@ def test_forest_is_reproducible(spark):
     first, again = (sorted(map(tuple, models.fit_random_forest(part, ["download_id"]).select(
         "download_id", "player_id", "prediction").collect())) for part in (df, df.repartition(5, "player_id")))
     assert first == again and len(first) == len(rows)
+
+
+def test_held_out_errors_match_models_fitted_without_the_fold(spark):
+    def tree(xs, ys, asked, depth=4):
+        levels = np.unique(xs)
+        if depth == 0 or len(levels) < 2 or ys.min() == ys.max():
+            return np.full(len(asked), ys.mean())
+        sides = [(ys[xs <= c], ys[xs > c]) for c in levels[:-1]]
+        at = int(np.argmin([round(sum(((s - s.mean()) ** 2).sum() for s in pair), 7) for pair in sides]))
+        cut, out = (levels[at] + levels[at + 1]) / 2, np.empty(len(asked))
+        for side, mine in ((xs <= cut, asked <= cut), (xs > cut, asked > cut)):
+            out[mine] = tree(xs[side], ys[side], asked[mine], depth - 1)
+        return out
+
+    def polynomial(xs, ys, asked, degree):
+        degree = min(degree, 1) if len(np.unique(xs)) < 3 else degree
+        if len(np.unique(xs)) == 1:
+            return np.full(len(asked), ys.mean())
+        return np.polyval(np.polyfit((xs - 6000) / 1000, ys, degree), (asked - 6000) / 1000)
+
+    df, rows = make(spark, seed=19, groups=8)
+    got = {r.download_id: r for r in models.held_out_errors(df, ["download_id"]).collect()}
+    compared = 0
+    for g, players in by_group(rows).items():
+        ids, x, y = map(np.array, zip(*players))
+        if len(set(ids % 5)) < 2:
+            assert g not in got
+            continue
+        errors = {"linear": [], "polynomial": [], "decision_tree": []}
+        for fold in set(ids % 5):
+            own = ids % 5 == fold
+            for name, values in (("linear", polynomial(x[~own], y[~own], x[own], 1)),
+                                 ("polynomial", polynomial(x[~own], y[~own], x[own], 2)),
+                                 ("decision_tree", tree(x[~own], y[~own], x[own]))):
+                errors[name].extend(values - y[own])
+        assert got[g].n == len(ids)
+        for name, found in errors.items():
+            np.testing.assert_allclose(got[g][f"{name}_rmse"], np.sqrt(np.mean(np.square(found))), rtol=1e-6, err_msg=f"{g} {name}")
+        assert 0 < got[g].random_forest_rmse < 40
+        compared += 1
+    assert compared > 4
