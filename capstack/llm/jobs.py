@@ -20,6 +20,7 @@ from capstack.llm import (
     quality_model,
     quality_rules,
     ranked_search,
+    secrets,
     token_counts,
     toxicity,
 )
@@ -91,6 +92,11 @@ def license_lines(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.license_notices(table(spark, folder, "documents"))
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything in a document that may be a leaked secret, with the forest's verdict."""
+    return secrets.scan(table(spark, folder, "documents"))
+
+
 def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens every document has, and whether it exceeds a context of 512."""
     counted = token_counts.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path())

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstack.session import cut_lineage
+
 SHORTEST = 12
 TREES, DEPTH, SEED = 20, 6, 7
 #: Words that are common in addresses, file names and identifiers.
@@ -34,6 +36,14 @@ KEY_PREFIXES = (r"(?:^|[^A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_\w{20
                 r"AIza[\w-]{30}|xox[abeprs]-[\w-]{10}|[sr]k_(?:live|test)_\w{16}|sk-[\w-]{20}|npm_\w{30}|hf_\w{30})")
 #: An address up to its password, the password, and the rest.
 ADDRESS = r"^(.*?://[^/\s:@]*:)([^/\s@]+)(@.*)$"
+#: Formats that settle what a candidate is, with the word before it: assignments, keys
+#: and passwords in addresses are secrets; digests, numbers, other addresses and plain
+#: words are not.
+REAL_FORMATS = (r"\sAKIA[0-9A-Z]{16}\W*$|(?:^|\s)[\"']?(?:password|secret|token)[\"']?\s?[:=]\s?\S+$|"
+                r"= \"[0-9a-f]{32,}\"\W*$|://[^/\s:@]*:(?:[^/\s@]+@|\s[^/\s@]+$)")
+FALSE_FORMATS = r"^[0-9a-f]{40}\W?$|^[0-9]{12,19}\W?$|@|^\W?https?://|\.(?:com|org|net)\b|^\p{L}+\W*$"
+#: One of so many documents teaches the forest nothing, so that its findings test it.
+HELD_OUT = 5
 TEST_PATHS = r"(?i)(?:test|example|sample|doc|fixture|mock)"
 FEATURES = ("n_chars", "transitions", "upper_share", "digit_share", "symbol_share", "covered", "test_path",
             "announced", "assigned", "known_key", "plain_before", "plain_after")
@@ -92,20 +102,39 @@ def candidate_features(found: DataFrame) -> DataFrame:
     return found.withColumns({name: column.cast("double") for name, column in columns.items()})
 
 
+def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
+    """found with secret_score and is_secret, learned from the label of labelled; both
+    have the columns named in FEATURES. Without labels of both kinds every candidate
+    scores 0.5 and is reported."""
+    labelled = cut_lineage(labelled.where("label in (0, 1)").select(*FEATURES, F.col("label").cast("double")))
+    if labelled.select("label").distinct().count() < 2:
+        scored = found.withColumn("secret_score", F.lit(0.5))
+    else:
+        forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
+        model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(labelled)
+        scored = model.transform(found).withColumn("secret_score", vector_to_array("probability")[1])
+    return scored.withColumn("is_secret", F.col("secret_score") >= 0.5)
+
+
 def find_secrets(docs: DataFrame, findings: DataFrame, path: str = "source") -> DataFrame:
     """The candidates of docs with secret_score and is_secret.
 
     findings has the columns of candidates and label, 1 for real secrets and 0
     for false positives. They must hold at least one of each; otherwise every
     candidate scores 0.5 and is reported. Null texts have no candidates."""
-    found = candidate_features(candidates(docs, path))
-    labelled = candidate_features(findings.where("label in (0, 1)")).select(*FEATURES, F.col("label").cast("double"))
-    classes = labelled.select("label").distinct().count()
-    if classes < 2:
-        scored = found.withColumn("secret_score", F.lit(0.5))
-    else:
-        forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
-        model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(labelled)
-        scored = model.transform(found).withColumn("secret_score", vector_to_array("probability")[1])
-    return scored.select("doc_id", "word_number", "candidate", "before", "after", "path", "secret_score",
-                         (F.col("secret_score") >= 0.5).alias("is_secret"))
+    return judge(candidate_features(candidates(docs, path)), candidate_features(findings)).select(
+        "doc_id", "word_number", "candidate", "before", "after", "path", "secret_score", "is_secret")
+
+
+def scan(docs: DataFrame, path: str = "source") -> DataFrame:
+    """The candidates of docs, judged by a forest that learns from fixed formats.
+
+    Adds label, null where no format settles it, and held_out, true where the label was
+    not learned from. Texts are searched once: the candidates, a small part of them, are
+    stored and then labelled, learned from and scored."""
+    label = F.when(F.concat_ws(" ", "before", "candidate").rlike(REAL_FORMATS), 1).when(
+        F.col("candidate").rlike(FALSE_FORMATS), 0)
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    found = cut_lineage(candidate_features(candidates(docs, path)).withColumns({"label": label, "held_out": held_out}))
+    return judge(found, found.where("NOT held_out")).select(
+        "doc_id", "word_number", "candidate", "before", "after", "path", "secret_score", "is_secret", "label", "held_out")
