@@ -16,7 +16,8 @@ three words that the model knows. So texts and model meet in one join by run.
 
 A document is rejected when its perplexity per character is above a quantile of
 the trusted text of its own language. The quantile is taken on trusted documents
-that the model has not seen.
+that the model has not seen, and drawn towards that of all languages, the more so
+the fewer documents there are.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstack.llm.rows import stored
 from capstack.llm.shingles import hashed_runs, mix
 from capstack.session import cut_lineage
 
@@ -39,8 +41,8 @@ SYMBOLS = 48
 HELD_OUT = 0.2
 #: Trusted text that may lie above its language's threshold.
 QUANTILE = 0.995
-#: A language with fewer held-out trusted documents uses the threshold of all.
-LEAST_DOCUMENTS = 50
+#: The threshold of all languages counts like so many documents in that of each one.
+SHARED_DOCUMENTS = 20
 TEXTS_PER_COUNT = 500
 #: Runs of words at least this frequent, one in so many, are looked up without a join.
 FREQUENT = 1_000_000
@@ -118,11 +120,11 @@ def _spelled(text: str | None, characters: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def trusted_counts(docs: DataFrame) -> DataFrame:
-    """(of_words, run, context, lower, middle, last, times) of all runs of three words
-    and all runs of characters in one pass over the texts; each task adds up its own first.
+    """(of_words, context, middle, last, times) of all runs of three words and all runs
+    of characters in one pass over the texts; each task adds up its own first.
 
-    Of three words context is the hash of the first two and lower that of the last two."""
-    names = ["run", "context", "lower", "middle", "last"]
+    Of three words context is the hash of the first two. Of characters it is the run."""
+    names = ["context", "middle", "last"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SYMBOLS ** ORDER, np.int64)
@@ -133,16 +135,29 @@ def trusted_counts(docs: DataFrame) -> DataFrame:
                     continue
                 total += np.bincount(np.concatenate([character_runs(t) for t in texts]), minlength=len(total))
                 runs = [_word_runs(_words(t)[0]) for t in texts]
-                columns = [np.concatenate(c).view(np.int64) for c in zip(
-                    *((triples, pairs[:-1], pairs[1:], words[1:-1], words[2:]) for words, pairs, triples in runs))]
-                _, at, times = np.unique(columns[0], return_index=True, return_counts=True)
+                every, *columns = [np.concatenate(c).view(np.int64) for c in zip(
+                    *((triples, pairs[:-1], words[1:-1], words[2:]) for words, pairs, triples in runs))]
+                _, at, times = np.unique(every, return_index=True, return_counts=True)
                 yield pd.DataFrame({"of_words": True} | {n: c[at] for n, c in zip(names, columns)} | {"times": times})
         run = np.flatnonzero(total)
-        yield pd.DataFrame({"of_words": False, "run": run} | dict.fromkeys(names[1:], 0) | {"times": total[run]})
+        yield pd.DataFrame({"of_words": False, "context": run, "middle": 0, "last": 0, "times": total[run]})
 
     parts = docs.select("text").mapInPandas(
-        count, "of_words boolean, run long, context long, lower long, middle long, last long, times long")
-    return parts.groupBy("of_words", "run").agg(*(F.max(n).alias(n) for n in names[1:]), F.sum("times").alias("times"))
+        count, "of_words boolean, context long, middle long, last long, times long")
+    return parts.groupBy("of_words", "context", "last").agg(F.max("middle").alias("middle"), F.sum("times").alias("times"))
+
+
+def _with_hashes(counts: DataFrame) -> DataFrame:
+    """Counts of three words with run, their hash, and lower, that of the last two. They
+    follow from the other columns, so they are neither shuffled nor stored."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            context, middle, last = (batch[n].to_numpy().view(np.uint64) for n in ("context", "middle", "last"))
+            yield batch.assign(run=mix(context * _PAIR + last).view(np.int64),
+                               lower=mix(middle * _FIRST + last).view(np.int64))
+
+    return counts.select("context", "middle", "last", "times").mapInPandas(
+        add, "context long, middle long, last long, times long, run long, lower long")
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -234,14 +249,15 @@ def _weigh(counts: DataFrame, contexts: DataFrame, taken: Column, lower: DataFra
 
 def fit(docs: DataFrame) -> Model:
     """The model of all texts of docs; without any, all characters are equally likely."""
-    both = cut_lineage(trusted_counts(docs))
-    characters = fit_characters(both.where("not of_words").select("run", F.col("times").alias("count")))
-    triples = both.where("of_words").withColumn("count", F.col("times"))
+    both = stored(trusted_counts(docs))
+    characters = fit_characters(both.where("not of_words").select(
+        F.col("context").alias("run"), F.col("times").alias("count")))
+    triples = _with_hashes(both.where("of_words")).withColumn("count", F.col("times"))
     # A shorter run counts after how many different words it occurs.
-    pairs = cut_lineage(triples.groupBy(F.col("lower").alias("run")).agg(
+    pairs = stored(triples.groupBy(F.col("lower").alias("run")).agg(
         F.max("middle").alias("context"), F.max("last").alias("lower"), F.count("*").alias("count"),
         F.sum("times").alias("times")))
-    words = cut_lineage(pairs.groupBy(F.col("lower").alias("run")).agg(
+    words = stored(pairs.groupBy(F.col("lower").alias("run")).agg(
         F.count("*").alias("count"), F.sum("times").alias("times"))
         .withColumns({"context": F.lit(0), "lower": F.col("run")}))
     lower, weights, rest, total = _spellings(docs, characters), [], 0.0, 0
@@ -257,9 +273,9 @@ def fit(docs: DataFrame) -> Model:
             weights.append(contexts.select(F.col("context").alias("run"), F.log("left").alias("weight"), "times"))
         lower = _weigh(counts, contexts, taken, lower)
         if counts is not triples:
-            lower = cut_lineage(lower)
+            lower = stored(lower)
         weights.append(lower.select("run", "weight", "times"))
-    known = cut_lineage(reduce(DataFrame.unionByName, weights).groupBy("run").agg(
+    known = stored(reduce(DataFrame.unionByName, weights).groupBy("run").agg(
         F.sum("weight").alias("weight"), F.max("times").alias("times")))
     frequent = known.where(F.col("times") > total / FREQUENT).select("run", "weight").toArrow()
     runs, values = (frequent[name].to_numpy() for name in ("run", "weight"))
@@ -323,19 +339,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if taught.count() <= SENT_TO_ALL:
         taught = F.broadcast(taught)
     model = fit(docs.select("doc_id", "text").join(taught, "doc_id", "left_semi"))
-    scores = cut_lineage(perplexities(docs, model)).withColumnRenamed("key", "_key")
+    scores = stored(perplexities(docs, model)).withColumnRenamed("key", "_key")
     judged = docs.drop("perplexity").withColumn("_document", document_key()).join(
         scores, F.col("_document") == F.col("_key")).drop("_document", "_key")
     # One row for each language and one for all of them.
     limits = (
-        judged.select("doc_id", "lang", "perplexity")
+        judged.select("doc_id", "lang", F.log("perplexity").alias("logarithm"))
         .join(trusted.where("held_out"), "doc_id", "left_semi")
-        .rollup("lang").agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("limit"),
-                            F.count("*").alias("documents"), F.grouping("lang").alias("overall"))
-        .where(f"documents >= {LEAST_DOCUMENTS} or overall = 1").collect()
+        .rollup("lang").agg(F.percentile_approx("logarithm", QUANTILE, 10_000).alias("limit"),
+                            F.count("*").alias("documents"), F.grouping("lang").alias("overall")).collect()
     )
     overall = next((r["limit"] for r in limits if r["overall"] and r["limit"] is not None), float("inf"))
-    limit = reduce(lambda rest, r: F.when(F.col("lang") == r["lang"], r["limit"]).otherwise(rest),
-                   [r for r in limits if not r["overall"] and r["lang"] is not None], F.lit(float(overall)))
-    return (judged.withColumn("perplexity_limit", limit)
+    limit = F.lit(float(overall))
+    for r in limits:
+        if not r["overall"] and r["lang"] is not None:
+            drawn = (r["documents"] * r["limit"] + SHARED_DOCUMENTS * overall) / (r["documents"] + SHARED_DOCUMENTS)
+            limit = F.when(F.col("lang") == r["lang"], drawn).otherwise(limit)
+    return (judged.withColumn("perplexity_limit", F.exp(limit))
             .withColumn("good_quality", F.col("perplexity") <= F.greatest("perplexity_limit", F.lit(1.0))))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstack.session import checkpoint_dir, cut_lineage
+
 
 def text_hash() -> Column:
     """With doc_id it tells rows apart where a table repeats a doc_id."""
@@ -27,3 +31,14 @@ def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     found = matching(docs, counted)
     again = found.where("_rows > 1").dropDuplicates(["_doc_id", "_text_hash"])
     return found.where("_rows = 1").unionByName(again).select(*docs.columns)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """df written as a Parquet table beside the checkpoints, which takes much less room
+    than a checkpoint, and read again. Without a checkpoint folder it is kept by Spark."""
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        return cut_lineage(df)
+    path = f"{folder}/table-{uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
