@@ -17,24 +17,20 @@ only on that part), which makes every pruning step below exact.
 Stages, all keyed by the pool's group columns:
 
 1. Player pruning: a player beaten by ``max_count + K - 1`` cheaper-or-equal
-   players of the same position can never be in the top K. It runs first
-   within hash chunks of each pool (spread over tasks), then per pool.
-2. Per position, combinations of 1..max_count players grown in id order; after
-   each step only combinations with fewer than K dominators among those with
-   the same last id are extended, and each size keeps its K-layer frontier.
-3. Positions are merged one at a time (smallest maximum first), carrying the
-   number of players used so far; each merge keeps the K-layer frontier per
-   count.
-4. The last position is attached by a budget lookup: for each partial lineup,
-   the K best combinations costing at most the remaining cap, read from a
-   running top-K over the combinations sorted by salary. This turns the
-   largest merge into a sort instead of a pairwise join.
-5. ``row_number() <= K`` per group.
-
-"K dominators" is computed without a self-join: ordering rows by salary, then
+   players of the same position can never be in the top K. Windows do this
+   within hash chunks of each pool, so that a huge pool is spread over tasks.
+2. The players left of a pool, some dozens whatever its size, are gathered in
+   one row, and every task searches its pools with arrays (pool_search.py):
+3. Per position, combinations of min_count..max_count players are grown in id
+   order; positions are merged one at a time (smallest maximum first). Each step
+   keeps the partial lineups with fewer than K dominators of as many players.
+4. Partial lineups are completed with the last position in the order of the
+   highest score they can reach within the cap, until none can reach the top K.
+
+"K dominators" is computed without comparing pairs: ordering rows by salary, then
 score descending, then ids, a row's dominators are exactly the earlier rows
 with a score at least its own, and "K-th largest earlier score" follows from K
-running-max windows that share one sort (the j-th largest of a prefix is the
+running maxima that share one sort (the j-th largest of a prefix is the
 running max of least(score, (j-1)-th largest of the strictly earlier prefix)).
 
 A partial lineup may cost more than the cap where players of negative salary can
@@ -43,12 +39,16 @@ still join it, so partial lineups are held against a cap that leaves room for th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from capstack.operators.pool_search import PoolSearch
 from capstack.session import cut_lineage
 
 
@@ -60,6 +60,10 @@ SCORE_SCALE = 1_000_000
 REQUIRED_SCORE = 2 ** 50
 # Hash chunks per pool for the first, spread-out player pruning pass.
 PRUNE_CHUNKS = 16
+# Pools whose lineups are returned together.
+POOLS_PER_BATCH = 500
+LINEUP_COLUMNS = {"lineup_rank": IntegerType(), "player_ids": ArrayType(LongType()), "total_salary": DoubleType(),
+                  "total_points": DoubleType(), "total_score": LongType()}
 
 
 @dataclass(frozen=True)
@@ -133,35 +137,8 @@ class RosterRules:
             raise ValueError("roster size cannot be met by the position ranges")
 
 
-def _cols(names: list[str], prefix: str = "") -> str:
-    return ", ".join(f"{prefix}`{n}`" for n in names)
-
-
-def _tags(limit: int | None) -> list[str]:
-    """Extra partition columns of the search: the overlap counts when the
-    overlap with earlier lineups is limited."""
-    return [] if limit is None else ["counts"]
-
-
-def _within(limit: int) -> str:
-    return f"NOT exists(counts, c -> c > {limit})"
-
-
-def _dominator_filter(df: DataFrame, part: list[str], k: int) -> DataFrame:
-    """Keep rows with fewer than ``k`` dominators within ``part``.
-
-    A dominator costs no more and ranks strictly better. Sorting by (salary,
-    score desc, ids) puts every dominator before the row, and an earlier row
-    dominates exactly when its score is at least the row's score.
-    """
-    frame = (f"(PARTITION BY {_cols(part)} ORDER BY salary, score DESC, ids "
-             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    names = []
-    for j in range(1, k + 1):
-        source = "score" if j == 1 else f"least(score, _best{j - 1})"
-        df = df.selectExpr("*", f"coalesce(max({source}) OVER {frame}, {LOW_SCORE}) AS _best{j}")
-        names.append(f"_best{j}")
-    return df.where(f"score > _best{k}").drop(*names)
+def _cols(names: list[str]) -> str:
+    return ", ".join(f"`{n}`" for n in names)
 
 
 def _prune_players(players: DataFrame, group: list[str], rules: RosterRules, k: int,
@@ -184,131 +161,6 @@ def _prune_players(players: DataFrame, group: list[str], rules: RosterRules, k:
             .select(*group, "player_id", "position", "salary", "score", "points", *tags))
 
 
-def _position_combos(singles: DataFrame, group: list[str], rule: PositionRule,
-                     k: int, cap: float, limit: int | None) -> DataFrame:
-    """Frontier combinations of one position for every size in
-    [min_count, max_count]: columns group, position, size, ids, salary,
-    score, points (and counts, the per-earlier-lineup overlap, when
-    ``limit`` is set).
-
-    Combinations grow in id order: each step joins the open combinations
-    with the position's players of a larger id. Matching a combination with
-    its own last player carries it forward unchanged once it is large enough
-    to be used as it is, so every intermediate result feeds exactly one later
-    step and no subtree of the plan is evaluated twice.
-    """
-    tags = _tags(limit)
-    players = singles.where(F.col("position") == rule.position)
-    current = players.selectExpr(*group, "array(player_id) AS ids", "player_id AS last",
-                                 "salary", "score", "points", "1 AS size", "true AS open",
-                                 *(["marks AS counts"] if tags else []))
-    ext = players.selectExpr(*group, "player_id AS _pid", "salary AS _sal", "score AS _sc",
-                             "points AS _pt", *(["marks AS _mk"] if tags else []))
-    on_group = " AND ".join(f"c.`{g}` = p.`{g}`" for g in group)
-    for _ in range(1, rule.max_count):
-        # Only combinations with fewer than k dominators among those of the
-        # same size and last id are extended: their extensions never collide
-        # with the dominators, so every dropped one has k better versions.
-        kept = _dominator_filter(current, group + ["size", "last"] + tags, k).alias("c")
-        cond = (f"{on_group} AND ((c.open AND p._pid > c.last AND c.salary + p._sal <= {cap}) "
-                f"OR (p._pid = c.last AND c.size >= {rule.min_count}))")
-        current = kept.join(ext.alias("p").hint("merge"), F.expr(cond)).selectExpr(
-            *[f"c.`{g}` AS `{g}`" for g in group],
-            "IF(p._pid <> c.last, concat(c.ids, array(p._pid)), c.ids) AS ids",
-            "p._pid AS last",
-            "c.salary + IF(p._pid <> c.last, p._sal, 0.0) AS salary",
-            "c.score + IF(p._pid <> c.last, p._sc, 0L) AS score",
-            "c.points + IF(p._pid <> c.last, p._pt, 0.0) AS points",
-            "c.size + IF(p._pid <> c.last, 1, 0) AS size",
-            "p._pid <> c.last AS open",
-            *(["IF(p._pid <> c.last, zip_with(c.counts, p._mk, (x, y) -> x + y), c.counts) "
-               "AS counts"] if tags else []))
-        if tags:
-            current = current.where(_within(limit))
-    done = current.where(f"size >= {rule.min_count}")
-    return (_dominator_filter(done, group + ["size"] + tags, k)
-            .selectExpr(*group, f"'{rule.position}' AS position", "size", "ids", "salary",
-                        "score", "points", *tags))
-
-
-def _merge(left: DataFrame, right: DataFrame, group: list[str], cap: float,
-           min_after: int, max_after: int, k: int, limit: int | None = None) -> DataFrame:
-    """All pairs of a partial lineup (count ``n``) and a position combination
-    (``size``) that fit the cap, keep the count reachable and (with ``limit``)
-    stay within the overlap limit; K-layer frontier per resulting count."""
-    tags = _tags(limit)
-    on_group = " AND ".join(f"a.`{g}` = b.`{g}`" for g in group)
-    cond = (f"{on_group} AND a.salary + b.salary <= {cap} "
-            f"AND a.n + b.size BETWEEN {min_after} AND {max_after}")
-    summed = "zip_with(a.counts, b.counts, (x, y) -> x + y)"
-    if tags:
-        cond += f" AND NOT exists({summed}, c -> c > {limit})"
-    joined = left.alias("a").join(right.alias("b").hint("merge"), F.expr(cond)).selectExpr(
-        *[f"a.`{g}` AS `{g}`" for g in group],
-        "a.n + b.size AS n",
-        "array_sort(concat(a.ids, b.ids)) AS ids",
-        "a.salary + b.salary AS salary",
-        "a.score + b.score AS score",
-        "a.points + b.points AS points",
-        *([f"{summed} AS counts"] if tags else []))
-    return _dominator_filter(joined, group + ["n"] + tags, k)
-
-
-def _attach_last(partial: DataFrame, combos: DataFrame, group: list[str],
-                 cap: float, roster_size: int, k: int, limit: int | None = None) -> DataFrame:
-    """For each partial lineup, the k best combinations of the last position
-    of the missing size within the remaining cap; returns full lineups.
-
-    Combinations and partial lineups are sorted together by budget (a
-    combination's own salary, a partial lineup's remaining cap), combinations
-    first on equal budgets. A running top-k over the combinations seen so far
-    then holds, at each partial lineup, exactly its k best affordable
-    completions. The j-th best of a prefix is the running max of
-    least(key, (j-1)-th best of the strictly earlier prefix).
-
-    With an overlap limit the sweep runs once per overlap vector of the
-    combinations: each partial lineup joins every vector it can take
-    without passing the limit, and the final ranking keeps its best pick.
-    """
-    tags = _tags(limit)
-    key = ("named_struct('score', score, 'neg_salary', -salary, "
-           "'neg_ids', transform(ids, x -> -x), 'salary', salary, 'points', points, 'ids', ids)")
-    b = combos.selectExpr(*group, "size", "salary AS budget", "0 AS kind", "ids", "salary",
-                          "score", "points", f"{key} AS key", *tags)
-    key_type = b.schema["key"].dataType.simpleString()
-    a = partial.selectExpr(*group, f"{roster_size} - n AS size", f"{cap} - salary AS budget",
-                           "1 AS kind", "ids", "salary", "score", "points",
-                           f"CAST(NULL AS {key_type}) AS key",
-                           *(["counts AS _own"] if tags else []))
-    if tags:
-        classes = combos.select(*group, "size", "counts").distinct()
-        a = (a.join(classes, group + ["size"])
-             .where(f"NOT exists(zip_with(_own, counts, (x, y) -> x + y), c -> c > {limit})")
-             .drop("_own"))
-    rows = b.unionByName(a)
-    order = (f"PARTITION BY {_cols(group + tags)}, size "
-             "ORDER BY budget, kind, score DESC, ids")
-    upto = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    before = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    for j in range(1, k + 1):
-        source = "key" if j == 1 else (
-            f"IF(key IS NOT NULL AND _exc{j - 1} IS NOT NULL, least(key, _exc{j - 1}), NULL)")
-        exprs = [f"max({source}) OVER {upto} AS _inc{j}"]
-        if j < k:
-            exprs.append(f"max({source}) OVER {before} AS _exc{j}")
-        rows = rows.selectExpr("*", *exprs)
-    picks = ", ".join(f"_inc{j}" for j in range(1, k + 1))
-    asks = rows.where("kind = 1").selectExpr(
-        *group, "ids", "salary", "score", "points",
-        f"explode(filter(array({picks}), x -> x IS NOT NULL)) AS pick")
-    return asks.selectExpr(
-        *group,
-        "array_sort(concat(ids, pick.ids)) AS ids",
-        "salary + pick.salary AS salary",
-        "score + pick.score AS score",
-        "points + pick.points AS points")
-
-
 def _scored(pool: DataFrame, group: list[str], rules: RosterRules, extra: list[str]) -> DataFrame:
     """The players of ``pool`` that a lineup can take, with their exact score."""
     positions = ", ".join(f"'{p.position}'" for p in rules.positions)
@@ -328,60 +180,54 @@ def useful_players(pool: DataFrame, group: list[str], rules: RosterRules, k: int
     return kept.withColumnRenamed("points", "objective").drop("score")
 
 
-def _open_lineups(players: DataFrame, group: list[str], rules: RosterRules, k: int, partitions: int | None,
-                  overlap_limit: int | None) -> tuple[DataFrame, DataFrame | None]:
-    """The frontiers before the last merge: partial lineups of ``n`` players of all positions
-    but the last, and combinations of the last one (None if there is only one position)."""
-    cap = float(rules.salary_cap)
+def _searched(players: DataFrame, group: list[str], rules: RosterRules, k: int, partitions: int | None = None,
+              overlap_limit: int | None = None, frontier: bool = False) -> DataFrame:
+    """One search for each pool, spread over tasks by pool: the group columns, lineup_rank,
+    player_ids, total_salary, total_points and total_score of its lineups."""
+    order = rules.merge_order()
     n_parts = partitions or int(players.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tags = ["marks"] if overlap_limit is not None else []
-    # Writing the prepared pool to the shared checkpoint folder cuts the plan
-    # the search is built on: every later step is then analysed against a
-    # plain scan instead of the whole upstream job.
-    # A first pruning pass inside hash chunks of each pool spreads even one
-    # huge pool over many tasks; it is exact because a player beaten often
-    # enough within its chunk is beaten at least as often in the whole pool.
-    # Only the survivors, a small frontier per chunk, meet per pool below.
+    # Pruning inside hash chunks of each pool spreads even one huge pool over many tasks. It
+    # is exact because a player beaten often enough within its chunk is beaten at least as
+    # often in the whole pool. Only the survivors, a small frontier per chunk, are gathered.
     chunked = players.withColumn("_chunk", F.pmod(F.xxhash64("player_id"), F.lit(PRUNE_CHUNKS)))
-    players = _prune_players(chunked, group + ["_chunk"], rules, k, tags).drop("_chunk")
-    players = (cut_lineage(players)
-               # One explicit shuffle by group: every later join and window is
-               # keyed by the group, so the whole search runs in this layout,
-               # and a fixed partition count keeps the fanned-out work spread.
-               .repartition(n_parts, *group))
-
-    # The pruned pool feeds every position's chain; persisting it keeps its
-    # hash partitioning (so no chain shuffles again) and computes it once.
-    pruned = (_prune_players(players, group, rules, k, tags)
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    # Materialise now: a cache reports its partitioning only once built.
-    lowest = pruned.agg(F.min("salary")).first()[0] or 0.0
-    partial_cap = cap - rules.roster_size * min(0.0, lowest)
-    order = rules.merge_order()
-    combos = {rule.position: _position_combos(pruned, group, rule, k, partial_cap, overlap_limit)
-              for rule in order}
-
-    def of(position: str) -> DataFrame:
-        return combos[position].drop("position")
-
-    # Counts still reachable after merging the first i positions.
-    def reachable(i: int) -> tuple[int, int]:
-        rest = order[i + 1:]
-        lo = max(sum(r.min_count for r in order[:i + 1]),
-                 rules.roster_size - sum(r.max_count for r in rest))
-        hi = min(sum(r.max_count for r in order[:i + 1]),
-                 rules.roster_size - sum(r.min_count for r in rest))
-        return lo, hi
-
-    first = order[0]
-    lo, hi = reachable(0)
-    partial = (of(first.position).where((F.col("size") >= lo) & (F.col("size") <= hi))
-               .withColumnRenamed("size", "n"))
-    partial = _dominator_filter(partial, group + ["n"] + _tags(overlap_limit), k)
-    for i, rule in enumerate(order[1:-1], start=1):
-        lo, hi = reachable(i)
-        partial = _merge(partial, of(rule.position), group, partial_cap, lo, hi, k, overlap_limit)
-    return partial, of(order[-1].position) if len(order) > 1 else None
+    players = _prune_players(chunked, group + ["_chunk"], rules, k, tags)
+    number = F.expr(f"array_position(array({', '.join(repr(r.position) for r in order)}), position) - 1")
+    fields = ["player_id", "number", "salary", "score", "points", *tags]
+    pools = (players.withColumn("number", number)
+             # Searching takes far longer than its few bytes suggest, so the number of tasks is fixed.
+             .repartition(n_parts, *group)
+             .groupBy(*group).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_pool"))
+             .select(*group, *(F.col(f"_pool.{name}").alias(f"_{name}") for name in fields)))
+    ranges, size, cap = [(r.min_count, r.max_count) for r in order], rules.roster_size, float(rules.salary_cap)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, POOLS_PER_BATCH):
+                part = batch.slice(start, POOLS_PER_BATCH)
+                found = []
+                for row in range(part.num_rows):
+                    ids, numbers, salary, score, points = (
+                        part.column(f"_{name}")[row].values.to_numpy() for name in fields[:5])
+                    marks = None
+                    if tags:
+                        flat = part.column("_marks")[row].values.flatten().to_numpy()
+                        marks = flat.reshape(len(ids), -1).T
+                    pool = PoolSearch(numbers, salary, score, ranges, size, cap, k, marks, overlap_limit or 0)
+                    lineups = pool.frontier() if frontier else pool.best()
+                    members = pool.ids(lineups)
+                    found.append((np.full(len(members), row), np.arange(1, len(members) + 1, dtype=np.int32),
+                                  ids[members].ravel(), lineups.salary, points[members].sum(axis=1), lineups.score))
+                rows, ranks, members, *totals = map(np.concatenate, zip(*found))
+                player_ids = pa.ListArray.from_arrays(np.arange(0, len(members) + 1, size, dtype=np.int32), members)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(name).take(pa.array(rows)) for name in group]
+                    + [pa.array(ranks), player_ids, *map(pa.array, totals)], names=[*group, *LINEUP_COLUMNS])
+
+    schema = StructType([pools.schema[name] for name in group] + [
+        StructField(name, kind) for name, kind in LINEUP_COLUMNS.items()])
+    # Kept, or the search would run again for each use of its few rows.
+    return cut_lineage(pools.mapInArrow(search, schema))
 
 
 def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,
@@ -415,20 +261,7 @@ def top_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = N
     if k < 1:
         raise ValueError("k must be at least 1")
     extra = (["marks"] if overlap_limit is not None else []) + (["required"] if required else [])
-    partial, last = _open_lineups(_scored(pool, group, rules, extra), group, rules, k, partitions, overlap_limit)
-    cap = float(rules.salary_cap)
-    if last is not None:
-        lineups = _attach_last(partial, last, group, cap, rules.roster_size, k, overlap_limit)
-    else:
-        lineups = (partial.where((F.col("n") == rules.roster_size) & (F.col("salary") <= cap))
-                   .drop("n", "counts"))
-
-    rank = (f"row_number() OVER (PARTITION BY {_cols(group)} "
-            "ORDER BY score DESC, salary, ids) AS lineup_rank")
-    return (lineups.selectExpr("*", rank)
-            .where(f"lineup_rank <= {k}")
-            .selectExpr(*group, "lineup_rank", "ids AS player_ids", "salary AS total_salary",
-                        "points AS total_points", "score AS total_score"))
+    return _searched(_scored(pool, group, rules, extra), group, rules, k, partitions, overlap_limit)
 
 
 def lineup_frontier(pool: DataFrame, group: list[str], rules: RosterRules | None = None) -> DataFrame:
@@ -439,13 +272,8 @@ def lineup_frontier(pool: DataFrame, group: list[str], rules: RosterRules | None
     the group columns, player_ids, total_salary and total_points."""
     rules = rules or RosterRules.classic()
     rules.validate()
-    cap, size = float(rules.salary_cap), rules.roster_size
-    partial, last = _open_lineups(_scored(pool, group, rules, []), group, rules, 1, None, None)
-    if last is None:
-        whole = _dominator_filter(partial.where((F.col("n") == size) & (F.col("salary") <= cap)), group, 1)
-    else:
-        whole = _merge(partial, last, group, cap, size, size, 1)
-    return whole.selectExpr(*group, "ids AS player_ids", "salary AS total_salary", "points AS total_points")
+    found = _searched(_scored(pool, group, rules, []), group, rules, 1, frontier=True)
+    return found.select(*group, "player_ids", "total_salary", "total_points")
 
 
 def team_limited_lineups(pool: DataFrame, group: list[str], rules: RosterRules | None = None,

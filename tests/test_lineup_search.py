@@ -3,10 +3,12 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from capstack.operators import lineups as search_module
 from capstack.operators.lineups import RosterRules, diverse_lineups, top_lineups
+from capstack.operators.pool_search import PoolSearch
 
 RULES = {"QB": (1, 1), "RB": (2, 3), "WR": (3, 4), "TE": (1, 2), "DST": (1, 1)}
 
@@ -175,3 +177,20 @@ def test_chunked_pruning_matches_brute_force(spark, monkeypatch, chunks):
     for g, players in pools.items():
         mine = [(s, sal, ids) for _, s, sal, ids in sorted(got[g])]
         assert mine == [tuple(x) for x in brute_force(players, 3)], g
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_one_pool_without_a_session(k):
+    """Each pool is searched in the task that holds it; more than 64 players need
+    several words of bits."""
+    order = ["DST", "QB", "TE", "RB", "WR"]
+    for players in random_pools(41, 12).values():
+        # Players of no use in front, who all cost more than the cap, take the first bits.
+        padded = [(i, "RB", 60000.0 + i, 99.0 + i) for i in range(70)] + [(i + 70, *rest) for i, *rest in sorted(players)]
+        padded = [p for p in padded if p[1] in order]
+        pool = PoolSearch(np.array([order.index(p[1]) for p in padded]), np.array([p[2] for p in padded]),
+                          np.array([round(p[3] * 1e6) for p in padded]), [RULES[p] for p in order], 9, 50000.0, k)
+        best = pool.best()
+        found = [(-int(score), salary, [padded[i][0] for i in ids])
+                 for score, salary, ids in zip(best.score, best.salary, pool.ids(best))]
+        assert found == brute_force([p for p in padded if p[2] <= 50000], k)
