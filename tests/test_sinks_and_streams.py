@@ -1,6 +1,7 @@
 """Sinks replace only their own partitions; streams survive a restart."""
 
 from capstack.plans import downloads, streams
+from capstack.sources import sinks
 from tests import tables
 
 
@@ -65,3 +66,11 @@ def test_snapshot_stream_records_late_files(spark, tmp_path):
     root = str(tmp_path / "work")
     streams.stream_slate_snapshots(spark, two_slates(tmp_path / "in", extra), root)
     assert [r.download_id for r in spark.read.parquet(f"{root}/ignored_late_files").collect()] == [3]
+
+
+def test_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id", "id % 30 AS slate")
+    sinks.write_partitions(rows, str(tmp_path / "out"), ["slate"], "parquet")
+    files = list((tmp_path / "out").glob("slate=*/part-*"))
+    assert len(files) == 30  # one for each slate
+    assert len({file.name.split("-")[1] for file in files}) > 1  # the number of the task
