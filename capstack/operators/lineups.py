@@ -21,9 +21,9 @@ Stages, all keyed by the pool's group columns:
    within hash chunks of each pool, so that a huge pool is spread over tasks.
 2. The players left of a pool, some dozens whatever its size, are gathered in
    one row, and every task searches its pools with arrays (pool_search.py):
-3. Per position, combinations of min_count..max_count players are grown in id
-   order; positions are merged one at a time (smallest maximum first). Each step
-   keeps the partial lineups with fewer than K dominators of as many players.
+3. Per position, choices of up to max_count players are merged from those of each half
+   of its players; then positions are merged one at a time (smallest maximum first). Each
+   step keeps the partial lineups with fewer than K dominators of as many players.
 4. Partial lineups are completed with the last position in the order of the
    highest score they can reach within the cap, until none can reach the top K.
 
