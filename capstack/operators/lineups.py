@@ -20,7 +20,9 @@ Stages, all keyed by the pool's group columns:
    players of the same position can never be in the top K. Windows do this
    within hash chunks of each pool, so that a huge pool is spread over tasks.
 2. The players left of a pool, some dozens whatever its size, are gathered in
-   one row, and every task searches its pools with arrays (pool_search.py):
+   one row, and every task searches its pools with arrays (pool_search.py). With a price on
+   salary, no lineup scores more than its players' worth and the price of the cap. Players and
+   partial lineups that can't reach lineups already known by this bound are left out:
 3. Per position, choices of up to max_count players are merged from those of each half
    of its players; then positions are merged one at a time (smallest maximum first). Each
    step keeps the partial lineups with fewer than K dominators of as many players.
