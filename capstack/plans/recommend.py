@@ -221,7 +221,8 @@ def exclusion_impact(spark: SparkSession, folder: str) -> DataFrame:
     without its exclusions."""
     d = Derived(spark, folder)
     rules = rules_of(d)
-    removed = excluded_players(d)
+    removed = cut_lineage(excluded_players(d))
+    current = cut_lineage(d.snapshot_clean)
     counts = removed.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("removed"))
     keys = (request_keys(d).select("scenario_id", "draft_group_id", "exclusion_set")
             .join(counts, "scenario_id"))
@@ -229,13 +230,13 @@ def exclusion_impact(spark: SparkSession, folder: str) -> DataFrame:
     keys = keys.withColumn("representative", F.min("scenario_id").over(w))
     reps = keys.where(F.col("scenario_id") == F.col("representative")).select(
         F.col("scenario_id").alias("request_id"), "draft_group_id")
-    pool = (reps.join(d.snapshot_clean, "draft_group_id")
+    pool = (reps.join(current, "draft_group_id")
             .join(removed.select(F.col("scenario_id").alias("request_id"), "player_id"),
                   ["request_id", "player_id"], "left_anti")
             .withColumn("objective", F.col("avg_points")))
     excluded_best = search.top_lineups(pool, ["request_id"], rules, 1).select(
         F.col("request_id").alias("representative"), F.col("total_points").alias("best_excluded"))
-    full = d.snapshot_clean.join(keys.select("draft_group_id").distinct(), "draft_group_id",
+    full = current.join(keys.select("draft_group_id").distinct(), "draft_group_id",
                                  "left_semi").withColumn("objective", F.col("avg_points"))
     full_best = search.top_lineups(full, ["draft_group_id"], rules, 1).select(
         "draft_group_id", F.col("total_points").alias("best_full"))
@@ -249,7 +250,7 @@ def objective_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Each slate's best lineup under every objective and model, with its
     real average-points total."""
     d = Derived(spark, folder)
-    current = d.snapshot_clean
+    current = cut_lineage(d.snapshot_clean)  # each model reads the players several times
     fitted = (models.score_models(current, ["download_id"])
               .select("download_id", "player_id", F.col("model_type").alias("objective"),
                       F.col("prediction").alias("objective_value")))
