@@ -9,10 +9,11 @@ model.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -93,54 +94,65 @@ def fit_polynomial(players: DataFrame, keys: list[str], x: str = "salary",
                   "_syz2", "_sy", "_distinct"))
 
 
-def _salary_levels(players: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
-    return (players.groupBy(*keys, x)
-            .agg(F.count(y).cast("double").alias("n"), F.coalesce(F.sum(y), F.lit(0.0)).alias("s"),
-                 F.min(y).alias("lo"), F.max(y).alias("hi")))
+def _fitted_by_list(players: DataFrame, keys: list[str], id_col: str, x: str, y: str,
+                    fit: Callable[[list[str], np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """players with prediction, which fit returns for the keys, x and y of one list. Its rows
+    come in the order of their ids, and y is NaN for those that teach nothing.
 
+    Only the players themselves are shuffled, once. A task holds one player list at a time,
+    which is bounded by its file."""
+    def add(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in (id_col, x, y)])
+        values = fit([str(k.as_py()) for k in key], *(group.column(name).to_numpy().astype(float) for name in (x, y)))
+        return group.append_column("prediction", pa.array(values, from_pandas=True))
 
-def fit_decision_tree(players: DataFrame, keys: list[str], x: str = "salary",
+    schema = StructType([*players.schema, StructField("prediction", DoubleType())])
+    return players.groupBy(*keys).applyInArrow(add, schema)
+
+
+def tree_predictions(x: np.ndarray, y: np.ndarray, depth: int) -> np.ndarray:
+    """The mean y of each row's leaf in a squared-error tree. Rows without y teach nothing."""
+    levels, at = np.unique(x, return_inverse=True)
+    taught = ~np.isnan(y)
+    counts = np.bincount(at[taught], minlength=len(levels))
+    sums = np.bincount(at[taught], weights=y[taught], minlength=len(levels))
+    low, high = np.full(len(levels), np.inf), np.full(len(levels), -np.inf)
+    np.minimum.at(low, at[taught], y[taught])
+    np.maximum.at(high, at[taught], y[taught])
+    means = np.full(len(levels), np.nan)
+
+    def grow(first: int, end: int, depth: int) -> None:
+        """Of the levels from first to end."""
+        known = first + np.flatnonzero(counts[first:end])
+        if not len(known):
+            return
+        if not depth or len(known) < 2 or low[known].min() == high[known].max():
+            means[first:end] = sums[known].sum() / counts[known].sum()
+            return
+        n, s = np.cumsum(counts[known]), np.cumsum(sums[known])
+        gain = s[:-1] ** 2 / n[:-1] + (s[-1] - s[:-1]) ** 2 / (n[-1] - n[:-1])
+        best = gain.max()
+        cut = int(np.argmax(gain >= best - TIE_TOLERANCE * max(1.0, abs(best))))
+        right = int(np.searchsorted(levels, (levels[known[cut]] + levels[known[cut + 1]]) / 2, "right"))
+        grow(first, right, depth - 1)
+        grow(right, end, depth - 1)
+
+    grow(0, len(levels), depth)
+    return means[at]
+
+
+def fit_decision_tree(players: DataFrame, keys: list[str], id_col: str = "player_id", x: str = "salary",
                       y: str = "avg_points", depth: int = TREE_DEPTH) -> DataFrame:
     """Squared-error regression tree of the given depth per key; adds
     prediction (the mean of the row's leaf).
 
-    Rows are first reduced to one row per distinct salary (count, sum, min
-    and max of points). Each level then scores every cut between consecutive
-    salaries of a node with running sums in one window, keeps the best (ties
-    to the lowest cut) and sends salaries at or below it left. A cut lies midway
-    between two salaries that it learned from. A node splits only if it has two or
-    more of those and its points are not all equal.
+    Every cut between consecutive salaries of a node is scored, and the best one is kept
+    (ties to the lowest cut). A cut lies midway between two salaries that it learned from;
+    salaries at or below it go left. A node splits only if it has two or more of those
+    and its points are not all equal.
     """
-    levels = _salary_levels(players, keys, x, y).withColumn("node", F.lit(0).cast("bigint"))
-    for _ in range(depth):
-        node = keys + ["node"]
-        w = Window.partitionBy(*node)
-        run = (Window.partitionBy(*node).orderBy(x)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        later = Window.partitionBy(*node).orderBy(x).rowsBetween(1, Window.unboundedFollowing)
-        df = (levels
-              .withColumn("_cn", F.sum("n").over(run))
-              .withColumn("_cs", F.sum("s").over(run))
-              .withColumn("_N", F.sum("n").over(w))
-              .withColumn("_S", F.sum("s").over(w))
-              .withColumn("_levels", F.count_if(F.col("n") > 0).over(w))
-              .withColumn("_next", F.min(F.when(F.col("n") > 0, F.col(x))).over(later))
-              .withColumn("_lo", F.min("lo").over(w))
-              .withColumn("_hi", F.max("hi").over(w)))
-        right_n = F.col("_N") - F.col("_cn")
-        gain = F.when((F.col("n") > 0) & (right_n > 0), F.col("_cs") ** 2 / F.col("_cn")
-                      + (F.col("_S") - F.col("_cs")) ** 2 / right_n)
-        df = df.withColumn("_gain", gain).withColumn("_best", F.max("_gain").over(w))
-        near_best = F.col("_gain") >= F.col("_best") - TIE_TOLERANCE * F.greatest(
-            F.lit(1.0), F.abs(F.col("_best")))
-        df = df.withColumn("_cut", F.min(
-            F.when(near_best, (F.col(x) + F.col("_next")) / 2)).over(w))
-        split = (F.col("_levels") >= 2) & (F.col("_lo") < F.col("_hi"))
-        child = F.col("node") * 2 + F.when(split & (F.col(x) > F.col("_cut")), 1).otherwise(0)
-        levels = df.select(*keys, x, "n", "s", "lo", "hi", child.alias("node"))
-    leaf = Window.partitionBy(*keys, "node")
-    fitted = levels.select(*keys, x, (F.sum("s").over(leaf) / F.sum("n").over(leaf)).alias("prediction"))
-    return players.join(fitted, keys + [x])
+    return _fitted_by_list(players.where(F.col(x).isNotNull()), keys, id_col, x, y,
+                           lambda _, levels, points: tree_predictions(levels, points, depth))
 
 
 def forest_predictions(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -171,22 +183,16 @@ def fit_random_forest(players: DataFrame, keys: list[str], id_col: str = "player
     """Mean of ``trees`` fully grown bootstrap regression trees per key; adds
     prediction.
 
-    Only the players themselves are shuffled, once. A task holds one player list, which is
-    bounded by its file. How often a tree draws a player is a Poisson(1) number, seeded
-    by the keys, so that reruns agree.
+    How often a tree draws a player is a Poisson(1) number, seeded by the keys, so that
+    reruns agree.
     """
-    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values([id_col, x, y], ignore_index=True)
-        draws = np.random.default_rng([seed, crc32(repr([str(k) for k in key]).encode())])
-        taught = group[y].notna().to_numpy()
-        weights = draws.poisson(1.0, (trees, len(group))) * taught
-        points = group[y].to_numpy(float)
-        values = forest_predictions(group[x].to_numpy(float), np.where(taught, points, points[taught].mean()), weights)
-        return group[[*keys, id_col]].assign(prediction=values)
+    def fit(key: list[str], levels: np.ndarray, points: np.ndarray) -> np.ndarray:
+        draws = np.random.default_rng([seed, crc32(repr(key).encode())])
+        taught = ~np.isnan(points)
+        weights = draws.poisson(1.0, (trees, len(points))) * taught
+        return forest_predictions(levels, np.where(taught, points, points[taught].mean()), weights)
 
-    needed = players.select(*keys, id_col, x, y)
-    schema = StructType([*(players.schema[name] for name in (*keys, id_col)), StructField("prediction", DoubleType())])
-    return players.join(needed.groupBy(*keys).applyInPandas(fit, schema), [*keys, id_col])
+    return _fitted_by_list(players, keys, id_col, x, y, fit)
 
 
 def predictions(players: DataFrame, keys: list[str], model_type: str) -> DataFrame:
@@ -206,6 +212,7 @@ def predictions(players: DataFrame, keys: list[str], model_type: str) -> DataFra
 def score_models(players: DataFrame, keys: list[str], id_col: str = "player_id",
                  model_types: tuple[str, ...] = MODEL_TYPES) -> DataFrame:
     """Long form: one row per (keys, player, model_type) with prediction."""
+    players = players.select(*keys, id_col, "salary", "avg_points")  # else names and the like are shuffled too
     out = None
     for m in model_types:
         one = predictions(players, keys, m).select(*keys, id_col, F.lit(m).alias("model_type"),

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from capstack.operators import models
 
@@ -171,3 +172,13 @@ def test_held_out_errors_match_models_fitted_without_the_fold(spark):
         assert 0 < got[g].random_forest_rmse < 40
         compared += 1
     assert compared > 4
+
+
+@pytest.mark.parametrize("fit", [models.fit_decision_tree, models.fit_random_forest])
+def test_trees_shuffle_players_once(spark, fit):
+    players = spark.range(40).selectExpr("id % 2 as download_id", "id as player_id", "100.0D * id as salary",
+                                         "double(id % 7) as avg_points")
+    fitted = fit(players, ["download_id"])
+    plan = fitted._jdf.queryExecution().sparkPlan().toString() + fitted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert fitted.where("prediction IS NOT NULL").count() == 40
