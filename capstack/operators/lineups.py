@@ -17,8 +17,8 @@ only on that part), which makes every pruning step below exact.
 Stages, all keyed by the pool's group columns:
 
 1. Player pruning: a player beaten by ``max_count + K - 1`` cheaper-or-equal
-   players of the same position can never be in the top K. Windows do this
-   within hash chunks of each pool, so that a huge pool is spread over tasks.
+   players of the same position can never be in the top K. Every task does this
+   among the players it has, before any are shuffled, so that a huge pool is spread over tasks.
 2. The players left of a pool, some dozens whatever its size, are gathered in
    one row, and every task searches its pools with arrays (pool_search.py). With a price on
    salary, no lineup scores more than its players' worth and the price of the cap. Players and
@@ -43,6 +43,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from capstack.operators import pool_search
 from capstack.operators.pool_search import PoolSearch
 from capstack.session import cut_lineage
 
@@ -60,7 +62,7 @@ LOW_SCORE = -(2 ** 62)
 SCORE_SCALE = 1_000_000
 # Added to a required player's score: more than the scores of whole lineups differ by.
 REQUIRED_SCORE = 2 ** 50
-# Hash chunks per pool for the first, spread-out player pruning pass.
+# So many chunks of players are pruned together in the first pass, as they come to a task.
 PRUNE_CHUNKS = 16
 # Pools whose lineups are returned together.
 POOLS_PER_BATCH = 500
@@ -182,6 +184,35 @@ def useful_players(pool: DataFrame, group: list[str], rules: RosterRules, k: int
     return kept.withColumnRenamed("points", "objective").drop("score")
 
 
+def _pruned_in_tasks(players: DataFrame, group: list[str], ranges: list[tuple[int, int]], k: int,
+                     tags: list[str]) -> DataFrame:
+    """Drop players as _prune_players does, but compare only those that a task has together.
+
+    This is exact because a player beaten often enough among some players of a pool is beaten
+    at least as often in the whole pool. It needs no shuffle, and it drops most players where
+    those of a pool lie next to each other. ``number`` is the position's place in ranges."""
+    keys = {f"_key{i}": F.to_json(name) if isinstance(players.schema[name].dataType, ArrayType) else F.col(name)
+            for i, name in enumerate([*group, *tags])}
+    names, key_names, together = players.columns, list(keys), PRUNE_CHUNKS
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunks in batched(batches, together):
+            batch = pa.concat_batches(chunks)
+            if not batch.num_rows:
+                continue
+            ids, number, salary, score = (batch.column(name).to_numpy() for name in ("player_id", "number", "salary", "score"))
+            key = np.zeros(len(ids), np.int64)
+            for name in key_names:
+                codes = batch.column(name).dictionary_encode("encode").indices.to_numpy()
+                key = np.unique(key * (int(codes.max()) + 1) + codes, return_inverse=True)[1]
+            # Of equal players the one with the lower id ranks first, which has the larger number here.
+            places = ~(ids.view(np.uint64) ^ np.uint64(2 ** 63))
+            found = pool_search.Partial(salary, score, np.ones(len(ids), np.int64), places[None])
+            yield batch.select(names).take(pa.array(pool_search.useful_players(found, number, key, ranges, k)))
+
+    return players.withColumns(keys).mapInArrow(prune, players.schema)
+
+
 def _searched(players: DataFrame, group: list[str], rules: RosterRules, k: int, partitions: int | None = None,
               overlap_limit: int | None = None, frontier: bool = False) -> DataFrame:
     """One search for each pool, spread over tasks by pool: the group columns, lineup_rank,
@@ -189,19 +220,15 @@ def _searched(players: DataFrame, group: list[str], rules: RosterRules, k: int,
     order = rules.merge_order()
     n_parts = partitions or int(players.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tags = ["marks"] if overlap_limit is not None else []
-    # Pruning inside hash chunks of each pool spreads even one huge pool over many tasks. It
-    # is exact because a player beaten often enough within its chunk is beaten at least as
-    # often in the whole pool. Only the survivors, a small frontier per chunk, are gathered.
-    chunked = players.withColumn("_chunk", F.pmod(F.xxhash64("player_id"), F.lit(PRUNE_CHUNKS)))
-    players = _prune_players(chunked, group + ["_chunk"], rules, k, tags)
+    ranges, size, cap = [(r.min_count, r.max_count) for r in order], rules.roster_size, float(rules.salary_cap)
     number = F.expr(f"array_position(array({', '.join(repr(r.position) for r in order)}), position) - 1")
+    players = _pruned_in_tasks(players.withColumn("number", number).drop("position"), group, ranges, k, tags)
     fields = ["player_id", "number", "salary", "score", "points", *tags]
-    pools = (players.withColumn("number", number)
+    pools = (players
              # Searching takes far longer than its few bytes suggest, so the number of tasks is fixed.
              .repartition(n_parts, *group)
              .groupBy(*group).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_pool"))
              .select(*group, *(F.col(f"_pool.{name}").alias(f"_{name}") for name in fields)))
-    ranges, size, cap = [(r.min_count, r.max_count) for r in order], rules.roster_size, float(rules.salary_cap)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ back to every member, so a burst of identical requests costs one search.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,47 @@ def _solve_model():
     return F.when(F.col("effective_method") == "regression", F.col("effective_model"))
 
 
-def request_pools(d: Derived, groups: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+class Pools(NamedTuple):
+    """The pools of requests. All their players together are many times those of the lists, so
+    they are never stored or shuffled as a whole.
+
+    requests: one row for each representative, with its player list (download_id), removed
+    (ids of excluded players) and means (mean points by position, for the vorp method).
+    players: every list's clean players once, with the fitted points of each requested model."""
+    requests: DataFrame
+    players: DataFrame
+
+    def everyone(self) -> DataFrame:
+        """Each request's pool and every player's objective."""
+        return _with_objective(_pool_players(self.requests, self.players))
+
+    def chosen(self, found: DataFrame) -> DataFrame:
+        """found, rows of representative and player_id, with these players and their objectives."""
+        requests = self.requests.withColumnRenamed("request_id", "representative").select(
+            "representative", "download_id", "effective_method", "effective_model", "means")
+        return _with_objective(found.join(requests, "representative").join(self.players, ["download_id", "player_id"]))
+
+
+def _pool_players(requests: DataFrame, players: DataFrame) -> DataFrame:
+    """Every request with each player of its list whom it does not exclude. A list is joined as
+    one row, so that the players of a request stay next to each other."""
+    columns = [name for name in players.columns if name != "download_id"]
+    lists = players.groupBy("download_id").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("_list"))
+    names = [name for name in requests.columns if name != "removed"]
+    pool = requests.join(lists, "download_id").select(*names, "removed", F.inline("_list"))
+    return pool.where("removed IS NULL OR NOT array_contains(removed, player_id)").drop("removed")
+
+
+def _with_objective(pool: DataFrame) -> DataFrame:
+    fitted = reduce(lambda rest, model: F.when(F.col("effective_model") == model, F.col(model)).otherwise(rest),
+                    models.MODEL_TYPES, F.lit(None).cast("double"))
+    objective = (F.when(F.col("effective_method") == "vorp", F.col("avg_points") - F.element_at("means", F.col("position")))
+                 .when(F.col("effective_method") == "regression", fitted)
+                 .otherwise(F.col("avg_points")))
+    return pool.withColumn("objective", objective).drop("means", *models.MODEL_TYPES)
+
+
+def request_pools(d: Derived, groups: DataFrame, removed: DataFrame | None = None) -> Pools:
     """Per representative request, its pool and each player's objective.
 
     Pool: the slate's current clean players minus excluded names. Objective:
@@ -48,21 +89,21 @@ def request_pools(d: Derived, groups: DataFrame, removed: DataFrame | None = Non
     all clean players of the list before any exclusion ('regression').
     """
     reps = (groups.where(F.col("scenario_id") == F.col("representative"))
-            .select(F.col("scenario_id").alias("request_id"), "draft_group_id", "download_id",
-                    "effective_method", "effective_model"))
-    removed = excluded_players(d) if removed is None else removed
-    removed = removed.withColumnRenamed("scenario_id", "request_id").select("request_id", "player_id")
+            .select(F.col("scenario_id").alias("request_id"), "download_id", "effective_method", "effective_model"))
     players = cut_lineage(_listed_players(d, reps.select("download_id").distinct()))
-    pool = (reps.join(players.drop("draft_group_id"), "download_id")
-            .join(removed, ["request_id", "player_id"], "left_anti"))
-    fitted = _requested_fits(players, reps)
-    pool = pool.join(fitted, ["download_id", "player_id", "effective_model"], "left")
-    pos_mean = F.avg("avg_points").over(Window.partitionBy("request_id", "position"))
-    vorp = F.when(F.col("position").isNotNull(), F.col("avg_points") - pos_mean)
-    objective = (F.when(F.col("effective_method") == "vorp", vorp)
-                 .when(F.col("effective_method") == "regression", F.col("prediction"))
-                 .otherwise(F.col("avg_points")))
-    return pool.withColumn("objective", objective)
+    removed = excluded_players(d, players=players) if removed is None else removed
+    removed = removed.groupBy(F.col("scenario_id").alias("request_id")).agg(F.collect_set("player_id").alias("removed"))
+    requests = cut_lineage(reps.join(removed, "request_id", "left"))
+    fitted = _requested_fits(players, requests.where("effective_method = 'regression'")).groupBy(
+        "download_id", "player_id").agg(*(
+            F.max(F.when(F.col("effective_model") == model, F.col("prediction"))).alias(model) for model in models.MODEL_TYPES))
+    players = cut_lineage(players.select("download_id", "player_id", "name", "position", "salary", "avg_points")
+                          .join(fitted, ["download_id", "player_id"], "left"))
+    means = (_pool_players(requests.where("effective_method = 'vorp'"), players.select(
+        "download_id", "player_id", "position", "avg_points")).where("position IS NOT NULL")
+        .groupBy("request_id", "position").agg(F.avg("avg_points").alias("mean"))
+        .groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("position", "mean"))).alias("means")))
+    return Pools(cut_lineage(requests.join(means, "request_id", "left")), players)
 
 
 def _listed_players(d: Derived, wanted: DataFrame) -> DataFrame:
@@ -85,9 +126,8 @@ def _requested_fits(players: DataFrame, requested: DataFrame) -> DataFrame:
 def solve_requests(d: Derived, k: int = 3):
     """(lineups per scenario, pools per representative, groups)."""
     groups = cut_lineage(request_groups(d))
-    pools = cut_lineage(request_pools(d, groups).select(
-        "request_id", "player_id", "name", "position", "salary", "avg_points", "objective"))
-    found = search.top_lineups(pools, ["request_id"], rules_of(d), k)
+    pools = request_pools(d, groups)
+    found = search.top_lineups(pools.everyone(), ["request_id"], rules_of(d), k)
     per_scenario = (groups.select("scenario_id", "representative", "draft_group_id",
                                   "effective_method", "effective_model")
                     .join(found.withColumnRenamed("request_id", "representative"), "representative"))
@@ -115,8 +155,8 @@ def recommend_lineups(spark: SparkSession, folder: str, output: str | None = Non
 def select_objective(spark: SparkSession, folder: str) -> DataFrame:
     """The value each player of each request's pool contributes to the search."""
     d = Derived(spark, folder)
-    groups = request_groups(d)
-    pools = request_pools(d, groups)
+    groups = cut_lineage(request_groups(d))
+    pools = request_pools(d, groups).everyone()
     return (groups.select("scenario_id", "representative")
             .join(pools.withColumnRenamed("request_id", "representative"), "representative")
             .select("scenario_id", "player_id", "effective_method",
@@ -140,20 +180,16 @@ def _statuses(d: Derived, found: DataFrame) -> DataFrame:
     return out.select("scenario_id", n.alias("lineups"), status.alias("status"))
 
 
-def _members(d: Derived, found: DataFrame, pools: DataFrame) -> DataFrame:
-    exploded = found.select("scenario_id", "representative", "lineup_rank",
-                            F.posexplode("player_ids").alias("pos", "player_id"))
-    return exploded.join(
-        pools.select(F.col("request_id").alias("representative"), "player_id", "name",
-                     "position", "salary", "avg_points", "objective"),
-        ["representative", "player_id"])
+def _members(found: DataFrame, pools: Pools) -> DataFrame:
+    return pools.chosen(found.select("scenario_id", "representative", "lineup_rank",
+                                     F.explode("player_ids").alias("player_id")))
 
 
 def lineup_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Report text per recommended lineup: number, members, points, salary."""
     d = Derived(spark, folder)
     found, pools, _ = solve_requests(d)
-    members = _members(d, found, pools)
+    members = _members(found, pools)
     text = (members.groupBy("scenario_id", "lineup_rank")
             .agg(F.array_sort(F.collect_list(F.struct(
                 "player_id", F.format_string("%s (%s)", F.coalesce("name", F.lit("unnamed")), "position").alias("t")))).alias("_m")))
@@ -179,9 +215,9 @@ def lineups_json(spark: SparkSession, folder: str, output: str | None = None) ->
     return out
 
 
-def _documents(d: Derived, found: DataFrame, pools: DataFrame) -> DataFrame:
+def _documents(d: Derived, found: DataFrame, pools: Pools) -> DataFrame:
     """(scenario_id, n_lineups, document) of every request."""
-    members = _members(d, found, pools)
+    members = _members(found, pools)
     member = F.struct(F.col("player_id").alias("ID"), F.col("name").alias("Name"),
                       F.col("position").alias("Position"), F.col("salary").alias("Salary"),
                       F.col("avg_points").alias("AvgPointsPerGame"),
@@ -304,10 +340,10 @@ def asof_lineups(d: Derived, scenarios: DataFrame, k: int = 3) -> DataFrame:
             .select("scenario_id", F.col("visible.download_id").alias("download_id")))
     keys = request_keys(d, scenarios).join(asof, "scenario_id")
     wk = Window.partitionBy("download_id", "effective_method", _solve_model(), "exclusion_set")
-    groups = keys.withColumn("representative", F.min("scenario_id").over(wk))
+    groups = cut_lineage(keys.withColumn("representative", F.min("scenario_id").over(wk)))
     removed = excluded_players(d, scenarios.join(asof, "scenario_id"), d.clean, "download_id")
     pools = request_pools(d, groups, removed)
-    found = search.top_lineups(pools, ["request_id"], rules_of(d), k)
+    found = search.top_lineups(pools.everyone(), ["request_id"], rules_of(d), k)
     return (groups.select("scenario_id", "representative", "download_id", "effective_method")
             .join(found.withColumnRenamed("request_id", "representative"), "representative")
             .select("scenario_id", "lineup_rank", F.col("download_id").alias("snapshot_download_id"),

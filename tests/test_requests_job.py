@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from capstack.plans import recommend
+from capstack.plans.context import Derived
 from tests import tables
 
 
@@ -42,6 +43,15 @@ def test_objectives(spark, folder):
     assert (2, 5) not in found and (2, 9) not in found and (2, 4) in found
 
 
+def test_players_of_a_list_are_stored_once_for_all_its_requests(spark, folder):
+    d = Derived(spark, folder)
+    pools = recommend.request_pools(d, recommend.request_groups(d))
+    assert pools.requests.count() == 5
+    # The lists of both slates: all usable lines of one, and the first five lines but one of the other.
+    assert pools.players.count() == len(clean_players()) + 4
+    assert pools.everyone().where("request_id = 2").count() == len(clean_players()) - 2
+
+
 def test_whole_request_job(spark, folder, tmp_path):
     lineups = recommend.recommend_lineups(spark, folder, str(tmp_path / "out")).collect()
     by_request = {}
